@@ -1,0 +1,10 @@
+import pytest
+
+from growthlens.plans import growth
+from growthlens.plans.sql import reference_sql
+from oracle import assert_same
+
+
+@pytest.mark.parametrize("name", ["growth_backfill"])
+def test_job_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(growth, name)(spark, sf001), sf001, reference_sql(name))
