@@ -58,13 +58,16 @@ def days_up_to(days: Column, date: Column) -> Column:
     return F.filter(days, lambda d: d <= date)
 
 
-def classify(df: DataFrame, date: Column, first_active: Column, days: Column) -> DataFrame:
+def classify(df: DataFrame, date: Column, first_active: Column, days: Column, keep: tuple = ()) -> DataFrame:
     """Add the seven growth-table columns of each user on ``date`` from its sorted day set.
 
     Staged in three projections so that the list filter runs once per row instead
-    of being inlined into every column that uses it.
+    of being inlined into every column that uses it.  Columns named in ``keep``
+    are carried to the end.
     """
+    extra = [F.col(c) for c in keep]
     staged = df.select(
+        *extra,
         F.col("user_id"),
         first_active.alias("_first"),
         date.alias("_date"),
@@ -73,7 +76,9 @@ def classify(df: DataFrame, date: Column, first_active: Column, days: Column) ->
     upto, d = F.col("_upto"), F.col("_date")
     n = F.size(upto)
     staged = staged.select(
-        "user_id", "_first", "_date", "_upto", F.get(upto, n - 1).alias("_last"), F.get(upto, n - 2).alias("_before")
+        *extra,
+        "user_id",
+        "_first", "_date", "_upto", F.get(upto, n - 1).alias("_last"), F.get(upto, n - 2).alias("_before")
     )
     last = F.col("_last")
     active = F.coalesce(last == d, F.lit(False))
@@ -88,6 +93,7 @@ def classify(df: DataFrame, date: Column, first_active: Column, days: Column) ->
         weekly_state(is_first, active, gap).alias("weekly_active_state"),
         upto.alias("dates_active"),
         d.alias("date"),
+        *extra,
     )
 
 

@@ -100,10 +100,8 @@ def step_table(table: GrowthTable, activity: DataFrame, day, mode: str = "as_wri
     Refused when partition ``day`` already holds rows.
     """
     x = as_date(day)
-    if table.has_rows(x):
-        raise KeyViolationError(f"day {x} is already stored")
     rows = daily_step(table.read_day(previous_day(x)), users_active_on(activity, x), x, mode)
-    table.append(rows)
+    table.append_new_days(rows, [x])
     return table.read_day(x)
 
 
@@ -173,20 +171,19 @@ def replay(
         first = s
         current = seed
     if first <= e:
-        days_dir = fresh_dir(spark, "activity-by-day")
-        (
-            activity.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(e)) & F.col("user_id").isNotNull())
-            .select("user_id", "day")
-            .distinct()
-            .write.partitionBy("day")
-            .parquet(days_dir)
-        )
-        stored_activity = spark.read.schema("user_id string, day date").parquet(days_dir)
+        in_range = activity.where(
+            (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(e)) & F.col("user_id").isNotNull()
+        ).select("user_id", "day")
+        if (e - first).days + 1 > days_per_commit:
+            days_dir = fresh_dir(spark, "activity-by-day")
+            in_range.distinct().write.partitionBy("day").parquet(days_dir)
+            in_range = spark.read.schema("user_id string, day date").parquet(days_dir)
         lo = first
         while lo <= e:
             hi = min(e, lo + dt.timedelta(days=days_per_commit - 1))
-            block = stored_activity.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-            table.append(replay_block(current, block, lo, hi, mode))
+            block = in_range.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+            days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+            table.append_new_days(replay_block(current, block, lo, hi, mode), days)
             current = table.read_day(hi)
             lo = hi + dt.timedelta(days=1)
     return table.read().where((F.col("date") >= F.lit(s)) & (F.col("date") <= F.lit(e)))

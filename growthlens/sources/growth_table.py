@@ -127,6 +127,19 @@ class GrowthTable:
             raise KeyViolationError(f"append refused: {len(bad)}+ key violations, e.g. {bad[:3]}", bad)
         self._write(batch, "append")
 
+    def append_new_days(self, rows: DataFrame, days) -> None:
+        """Append rows whose keys are unique by construction as the new partitions ``days``.
+
+        Used by jobs that build whole days (daily steps, replays): instead of a key
+        check over the rows, the file listing must show none of ``days`` stored.
+        """
+        wanted = {as_date(d) for d in days}
+        clash = sorted(wanted & set(self.partition_days()))
+        clash = [d for d in clash if self.has_rows(d)]
+        if clash:
+            raise KeyViolationError(f"days already stored: {clash[:5]}")
+        self._write(rows.select(GROWTH_COLUMNS), "append")
+
     def replace_days(self, rows: DataFrame, days) -> None:
         """Make the date partitions ``days`` hold exactly ``rows``; other dates stay untouched.
 
