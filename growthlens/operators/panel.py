@@ -6,7 +6,7 @@ last-active day and active-day list.  All start from one per-user aggregate, so
 each is one shuffle; only the event-level panel joins back to the log.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import check_range
@@ -66,3 +66,39 @@ def running_dates_active(activity: DataFrame, start, end) -> DataFrame:
     """All active days of the range up to each panel day, oldest first ([] when none)."""
     m = _marked(activity, start, end)
     return m.select("user_id", "date", days_up_to(F.col("days"), F.col("date")).alias("dates_active"))
+
+
+def running_by_window(deduped: DataFrame) -> DataFrame:
+    """Running columns of a deduplicated panel computed with window functions.
+
+    The second route to the backfill's running columns: ``max`` over a running
+    frame for the last active day, ``lag`` of it for the previous one, and a sorted
+    running ``collect_list`` for the list.  All three share one partitioning and
+    ordering, so Spark plans a single exchange and sort for them.  The set-based
+    operators above avoid that sort; this form suits panels that arrive already
+    materialised, one row per user-day.
+    """
+    w = Window.partitionBy("user_id").orderBy("date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_last = deduped.withColumn("last_active", F.max("event_date").over(running)).withColumn(
+        "dates_active", F.sort_array(F.collect_list("event_date").over(running))
+    )
+    return with_last.withColumn("prev_active", F.lag("last_active").over(w))
+
+
+def classify_panel(running: DataFrame) -> DataFrame:
+    """Growth rows from a panel with running columns (the backfill's rules)."""
+    from growthlens.functions.states import daily_state, weekly_state
+
+    active = F.col("event_date").isNotNull()
+    gap = F.datediff(F.col("date"), F.col("prev_active"))
+    is_first = F.col("date") == F.col("first_active")
+    return running.select(
+        "user_id",
+        "first_active",
+        "last_active",
+        daily_state(is_first, active, gap).alias("daily_active_state"),
+        weekly_state(is_first, active, gap).alias("weekly_active_state"),
+        "dates_active",
+        "date",
+    )

@@ -132,3 +132,12 @@ def test_replay_seeded_by_stored_rows_equals_iterated_steps(spark, sf001):
             stepped.extend(repr(r) for r in current.collect())
             d += dt.timedelta(days=1)
         assert sorted(stepped) == rows_of(replay_block(seed, act, lo, hi, mode)), mode
+
+
+def test_window_route_equals_backfill(spark, sf001):
+    from growthlens.operators.panel import classify_panel, dedupe_user_days, running_by_window
+
+    act = event_activity(read_user_events(spark, sf001))
+    start, end = dt.date(2025, 11, 1), dt.date(2025, 12, 15)
+    composed = classify_panel(running_by_window(dedupe_user_days(act, start, end)))
+    assert rows_of(composed) == rows_of(backfill(act, start, end))
