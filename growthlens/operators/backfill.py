@@ -104,11 +104,75 @@ def explode_days(sets: DataFrame, start, end, lo: Column | None = None) -> DataF
     return sets.where(low <= F.lit(e)).withColumn("date", F.explode(F.sequence(low, F.lit(e))))
 
 
+def explode_segments(sets: DataFrame, start, end, lo: Column | None = None) -> DataFrame:
+    """One row per user and day from ``lo`` (default ``max(first_active, start)``) to ``end``,
+    tagged with ``_idx``, the position in ``days`` of the latest active day on or before it.
+
+    The days between two active days share that position, so the panel is built
+    segment by segment: one segment per active day (from it to the day before the
+    next one) plus, when the panel starts before the first active day, a leading
+    segment with position -1.  Segments are clipped to [lo, end] and exploded into
+    days.  No per-row search over the day list is needed afterwards, so every
+    column is a plain array slice or index.
+    """
+    s, e = check_range(start, end)
+    low = F.greatest(F.col("first_active"), F.lit(s)) if lo is None else lo
+    days = F.col("days")
+    segs = F.transform(
+        days,
+        lambda d, i: F.struct(
+            i.alias("idx"),
+            d.alias("seg_lo"),
+            F.coalesce(F.date_sub(F.get(days, i + 1), 1), F.lit(e)).alias("seg_hi"),
+        ),
+    )
+    lead = F.struct(
+        F.lit(-1).alias("idx"),
+        F.col("_lo").alias("seg_lo"),
+        F.coalesce(F.date_sub(F.get(days, 0), 1), F.lit(e)).alias("seg_hi"),
+    )
+    clipped = F.filter(
+        F.transform(
+            F.concat(F.array(lead), segs),
+            lambda g: F.struct(
+                g["idx"].alias("idx"),
+                F.greatest(g["seg_lo"], F.col("_lo")).alias("seg_lo"),
+                F.least(g["seg_hi"], F.lit(e)).alias("seg_hi"),
+            ),
+        ),
+        lambda g: g["seg_lo"] <= g["seg_hi"],
+    )
+    staged = sets.withColumn("_lo", low).where(F.col("_lo") <= F.lit(e))
+    per_seg = staged.withColumn("_seg", F.explode(clipped))
+    return per_seg.withColumn("_idx", F.col("_seg.idx")).withColumn(
+        "date", F.explode(F.sequence(F.col("_seg.seg_lo"), F.col("_seg.seg_hi")))
+    ).drop("_seg", "_lo")
+
+
+def classify_segments(panel: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The seven growth columns of rows from ``explode_segments`` (see ``classify``)."""
+    days, idx, d = F.col("days"), F.col("_idx"), F.col("date")
+    last = F.get(days, idx)
+    active = F.coalesce(last == d, F.lit(False))
+    prev_active = F.when(active, F.get(days, idx - 1)).otherwise(last)
+    gap = F.datediff(d, prev_active)
+    is_first = F.coalesce(d == F.col("first_active"), F.lit(False))
+    return panel.select(
+        F.col("user_id"),
+        F.col("first_active"),
+        last.alias("last_active"),
+        daily_state(is_first, active, gap).alias("daily_active_state"),
+        weekly_state(is_first, active, gap).alias("weekly_active_state"),
+        F.slice(days, 1, idx + 1).alias("dates_active"),
+        d.alias("date"),
+        *[F.col(c) for c in keep],
+    )
+
+
 def backfill(activity: DataFrame, start, end, mode: str = "as_written") -> DataFrame:
     """Growth rows for every user and every day of [start, end]."""
     sets = user_day_sets(activity, start, end, mode)
-    panel = explode_days(sets, start, end)
-    return classify(panel, F.col("date"), F.col("first_active"), F.col("days"))
+    return classify_segments(explode_segments(sets, start, end))
 
 
 def backfill_on(activity: DataFrame, start, day, mode: str = "as_written") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from growthlens.functions.columns import as_date, check_range
 from growthlens.functions.states import STATES
 from growthlens.operators.activity import event_activity
-from growthlens.operators.backfill import backfill, classify, explode_days
+from growthlens.operators.backfill import backfill, classify_segments, explode_segments
 from growthlens.plans.growth import END, START
 from growthlens.schema import GROWTH_COLUMNS
 from growthlens.session import fresh_dir
@@ -182,10 +182,9 @@ def restated_rows(events: DataFrame, cutoff, start, end) -> DataFrame:
         .where(F.col("late_day").isNotNull())
     )
     lo = F.greatest(F.col("late_day"), F.col("first_active"), F.lit(s))
-    rows = explode_days(sets, s, e, lo=lo)
+    rows = explode_segments(sets, s, e, lo=lo)
     rows = rows.withColumn("replaced", F.coalesce(F.col("old_first") <= F.col("date"), F.lit(False)))
-    out = classify(rows, F.col("date"), F.col("first_active"), F.col("days"), keep=("replaced",))
-    return out.select(*GROWTH_COLUMNS, "replaced")
+    return classify_segments(rows, keep=("replaced",)).select(*GROWTH_COLUMNS, "replaced")
 
 
 def restate_table(table: GrowthTable, restated: DataFrame) -> None:
