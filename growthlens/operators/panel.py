@@ -34,19 +34,23 @@ def dedupe_user_days(activity: DataFrame, start, end) -> DataFrame:
 def activity_panel(activity: DataFrame, start, end) -> DataFrame:
     """The panel with one row per event on each active user-day and one NULL row per idle day.
 
-    Active rows come straight from the log joined to each user's first day, so a
-    heavy account's rows stay spread over the scan's tasks (AQE splits the skewed
-    join partition); idle rows come from the per-user day sets.
+    Idle rows come from the per-user day sets.  Event rows come straight from the
+    log, joined to the active user-days on (user, day): keying the join by day as
+    well splits a heavy account's rows over as many join partitions as it has
+    active days, instead of sending them all to one task.
     """
     s, e = check_range(start, end)
     marked = _marked(activity, s, e)
     idle = marked.where(F.col("event_date").isNull()).select("user_id", "first_active", "date", "event_date")
-    firsts = marked.select("user_id", "first_active").dropDuplicates(["user_id"])
+    active_days = marked.where(F.col("event_date").isNotNull()).select(
+        "user_id", "first_active", F.col("date").alias("day")
+    )
     busy = (
         activity.where(
             F.col("user_id").isNotNull() & (F.col("day") >= F.lit(s)) & (F.col("day") <= F.lit(e))
         )
-        .join(firsts, "user_id")
+        .select("user_id", "day")
+        .join(active_days, ["user_id", "day"])
         .select("user_id", "first_active", F.col("day").alias("date"), F.col("day").alias("event_date"))
     )
     return busy.unionByName(idle)
