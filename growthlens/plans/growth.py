@@ -23,7 +23,7 @@ from growthlens.operators.backfill import backfill, backfill_on
 from growthlens.operators.ingest import validate_imports
 from growthlens.operators.replay import replay_block
 from growthlens.operators.step import daily_step, previous_day
-from growthlens.schema import GROWTH_COLUMNS
+from growthlens.schema import GROWTH_COLUMNS, GROWTH_SCHEMA
 from growthlens.sources.growth_table import GrowthTable, KeyViolationError
 from growthlens.sources.readers import (
     read_growth_snapshot,
@@ -154,9 +154,11 @@ def replay(
     yesterday; days already stored are never rewritten.  Otherwise the first day
     reads ``seed`` (the rows dated ``start - 1``), or nothing for a first load.
 
-    Each commit covers ``days_per_commit`` consecutive days computed in one pass
-    (``replay_block``) and written as one date partition per day; with the
-    default of 1 every day is its own job, exactly as a daily run would do.  The
+    With the default of one day per commit every day is its own job: the daily
+    step reads the partition stored for the day before and today's activity, as a
+    daily run would.  ``days_per_commit`` > 1 computes that many consecutive days
+    in one pass (``replay_block``, the closed form of the same steps) and writes
+    them as one date partition per day.  The
     activity of the range is first stored by day, so each step reads only its
     own day.
     """
@@ -183,7 +185,12 @@ def replay(
             hi = min(e, lo + dt.timedelta(days=days_per_commit - 1))
             block = in_range.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
             days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-            table.append_new_days(replay_block(current, block, lo, hi, mode), days)
+            if lo == hi:
+                yesterday = current if current is not None else spark.createDataFrame([], GROWTH_SCHEMA)
+                rows = daily_step(yesterday, block.select("user_id"), lo, mode)
+            else:
+                rows = replay_block(current, block, lo, hi, mode)
+            table.append_new_days(rows, days)
             current = table.read_day(hi)
             lo = hi + dt.timedelta(days=1)
     return table.read().where((F.col("date") >= F.lit(s)) & (F.col("date") <= F.lit(e)))
