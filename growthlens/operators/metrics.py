@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from growthlens.functions.columns import check_range, month_start, week_start
 from growthlens.functions.states import CHURNED, NEW, RESURRECTED, RETAINED
 from growthlens.operators.backfill import classify, explode_days, user_day_sets
+from growthlens.sources.readers import calendar
 
 
 def _calendar(spark, start, end, name="date") -> DataFrame:
-    s, e = check_range(start, end)
-    return spark.range(1).select(F.explode(F.sequence(F.lit(s), F.lit(e))).alias(name))
+    return calendar(spark, start, end, name)
 
 
 def _distinct_days(activity: DataFrame, lo, hi) -> DataFrame:

@@ -4,8 +4,6 @@ Each reader returns a lazy DataFrame; callers project and filter it and Catalyst
 pushes both into the Parquet scan (``ReadSchema`` / ``PushedFilters``).
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +48,3 @@ def calendar(spark: SparkSession, start, end, name: str = "date") -> DataFrame:
     """
     s, e = check_range(start, end)
     return spark.range(1).select(F.explode(F.sequence(F.lit(s), F.lit(e))).alias(name))
-
-
-def day_count(start, end) -> int:
-    s, e = check_range(start, end)
-    return (e - s).days + 1
-
-
-def shift(day, days: int) -> dt.date:
-    from growthlens.functions.columns import as_date
-
-    return as_date(day) + dt.timedelta(days=days)

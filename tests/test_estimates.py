@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from growthlens.plans import estimates, reports
 from growthlens.operators.approx import events_per_user
 from growthlens.sources.readers import read_user_events

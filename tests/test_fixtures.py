@@ -1,5 +1,3 @@
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from fixtures_lifecycle import (
@@ -129,3 +127,21 @@ def test_weekly_step_rule_for_an_idle_gap_of_seven(spark):
     out = _by_key(daily_step(seed, spark.createDataFrame([], "user_id string"), day(10)))
     assert out[("a", day(10))].weekly_active_state == "Stale"
     assert out[("b", day(10))].weekly_active_state == "Churned"
+
+
+def test_id_and_time_types(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    import pytest
+
+    rows = [(900719925474099301, "2023-01-10 12:00:00"), (7, "2023-01-09 23:59:59.999999")]
+    as_text = spark.createDataFrame([(str(u), t) for u, t in rows], "user_id string, event_time string")
+    as_decimal = spark.createDataFrame([(Decimal(u), dt.datetime.fromisoformat(t)) for u, t in rows], "user_id decimal(38,0), event_time timestamp")
+    as_long = spark.createDataFrame([(u, dt.datetime.fromisoformat(t)) for u, t in rows], EVENTS_SCHEMA)
+    outs = [sorted(repr(r) for r in backfill(event_activity(df), day(9), day(10)).collect()) for df in (as_text, as_decimal, as_long)]
+    assert outs[0] == outs[1] == outs[2]
+    assert {r.user_id for r in backfill(event_activity(as_decimal), day(9), day(10)).collect()} == {"900719925474099301", "7"}
+    as_double = spark.createDataFrame([(7.0, dt.datetime(2023, 1, 9))], "user_id double, event_time timestamp_ntz")
+    with pytest.raises(TypeError):
+        event_activity(as_double)
