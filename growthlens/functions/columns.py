@@ -24,6 +24,21 @@ def check_range(start, end) -> tuple[dt.date, dt.date]:
     return start, end
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal, independent of any time zone setting.
+
+    Built from ISO text: a Python ``datetime`` literal would be converted through
+    the driver's local zone and the session zone.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def user_text(col: Column | str, data_type: T.DataType | None = None) -> Column:
     """The user id as decimal text, the key of the growth table.
 
@@ -54,7 +69,7 @@ def time_on_day(col: Column | str, day) -> Column:
     lo = dt.datetime.combine(d, dt.time())
     hi = lo + dt.timedelta(days=1)
     c = F.col(col) if isinstance(col, str) else col
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ntz_literal(lo)) & (c < ntz_literal(hi))
 
 
 def time_in_days(col: Column | str, start, end) -> Column:
@@ -63,7 +78,7 @@ def time_in_days(col: Column | str, start, end) -> Column:
     lo = dt.datetime.combine(s, dt.time())
     hi = dt.datetime.combine(e, dt.time()) + dt.timedelta(days=1)
     c = F.col(col) if isinstance(col, str) else col
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ntz_literal(lo)) & (c < ntz_literal(hi))
 
 
 def day_between(col: Column | str, start, end) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthlens.functions.columns import as_date, check_range
+from growthlens.functions.columns import as_date, check_range, ntz_literal
 from growthlens.functions.states import STATES
 from growthlens.operators.activity import event_activity
 from growthlens.operators.backfill import backfill, classify_segments, explode_segments
@@ -164,7 +164,7 @@ def restated_rows(events: DataFrame, cutoff, start, end) -> DataFrame:
     day and the day set together.
     """
     s, e = check_range(start, end)
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     valid = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
         F.col("user_id").cast("string").alias("user_id"),
         F.to_date("event_time").alias("day"),

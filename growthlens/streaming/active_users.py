@@ -31,11 +31,25 @@ def live_daily_active_users(
         F.col("user_id").isNotNull()
         & F.col("event_time").isNotNull()
         & (F.col("event_time") <= F.col("received_at") + ahead)
-    ).select(F.col("user_id").cast("string").alias("user_id"), F.col("event_time").cast("timestamp").alias("ts"))
-    marked = plausible.withWatermark("ts", lateness).withColumn("day", F.to_date("ts"))
+    ).select(F.col("user_id").cast("string").alias("user_id"), as_instant("event_time").alias("ts"), F.to_date("event_time").alias("day"))
+    marked = plausible.withWatermark("ts", lateness)
     first_seen = marked.dropDuplicatesWithinWatermark(["user_id", "day"])
     counted = first_seen.groupBy(F.window("ts", "1 day")).agg(F.count(F.lit(1)).alias("dau"))
-    return counted.select(F.to_date(F.col("window.start")).alias("date"), "dau")
+    day_number = F.floor(F.unix_micros(F.col("window.start")) / F.lit(MICROS_PER_DAY)).cast("int")
+    return counted.select(F.date_from_unix_date(day_number).alias("date"), "dau")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def as_instant(col: str):
+    """A wall-clock time as the instant of the same reading in UTC.
+
+    Watermarks need TIMESTAMP (an instant); reading the wall clock as UTC keeps
+    day windows aligned with calendar days whatever the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
+    return F.timestamp_micros(micros)
 
 
 def run_live_daily_active_users(
