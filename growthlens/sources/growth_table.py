@@ -116,12 +116,18 @@ class GrowthTable:
         stored = self.read().where(F.col("date").isin(days)) if days else self.read().limit(0)
         return key_violations(batch, stored)
 
-    def append(self, batch: DataFrame) -> None:
+    def append(self, batch: DataFrame, stage: bool = True) -> None:
         """Append ``batch`` as new rows, refusing the whole batch on any key violation.
 
-        Only the batch's date partitions receive files.
+        Only the batch's date partitions receive files.  The batch is first
+        written to a staging folder below the shared working folder, so that the
+        key check and the final write read stored rows instead of computing the
+        batch (a whole backfill, say) again; ``stage=False`` skips that for cheap
+        batches.
         """
         batch = batch.select(GROWTH_COLUMNS)
+        if stage:
+            batch = self._staged(batch)
         bad = self.violations(batch).limit(20).collect()
         if bad:
             raise KeyViolationError(f"append refused: {len(bad)}+ key violations, e.g. {bad[:3]}", bad)
