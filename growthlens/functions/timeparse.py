@@ -2,7 +2,7 @@
 
 Accepted: ``YYYY-MM-DD`` optionally followed by ``T`` or one space and
 ``hh:mm:ss``, optionally ``.`` and 1 to 6 digits, optionally ``Z``, after trimming
-spaces and tabs.  The date must exist on the calendar and the clock must read
+spaces and tabs.  The date must exist on the calendar (year 1 or later) and the clock must read
 00-23 : 00-59 : 00-59.  Anything else (day-first dates, month 13, 30 February,
 epoch seconds, words) is rejected.  Everything is regex plus
 ``try_make_timestamp_ntz``, so a bad value yields NULL instead of failing the job.
@@ -34,6 +34,6 @@ def parse_legacy_day(col: Column | str) -> Column:
         return F.when(p == "", F.lit(default)).otherwise(p).cast("int")
 
     ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6))
-    # try_make_timestamp_ntz accepts second 60 as a carry-over; the format does not.
-    clock_ok = (num(4) <= 23) & (num(5) <= 59) & (num(6) <= 59)
+    # try_make_timestamp_ntz accepts second 60 as a carry-over and year 0; neither is a real date.
+    clock_ok = (num(1) >= 1) & (num(4) <= 23) & (num(5) <= 59) & (num(6) <= 59)
     return F.when(ok & clock_ok, F.to_date(ts))

@@ -21,6 +21,7 @@ LINES = [
     ("f1", 13, "5", None, "x", None),
     ("f1", 14, "guest-3fa91c", "2024-02-29T23:59:59Z", "x", None),
     ("f1", 15, "5", "2025-11-03 10:00:00.1234567", "x", None),
+    ("f1", 16, "5", "0000-01-01", "x", None),
     ("f1", 1, " 42 ", "2025-11-02 10:00:00", " PURCHASE ", None),
 ]
 SCHEMA = "source_file string, line_no long, user_ref string, occurred_at string, event_name string, payload string"
@@ -28,13 +29,13 @@ SCHEMA = "source_file string, line_no long, user_ref string, occurred_at string,
 
 def test_each_form(spark):
     out = {r.line_no: r for r in validate_imports(spark.createDataFrame(LINES, SCHEMA)).collect()}
-    assert len(out) == 15
+    assert len(out) == 16
     assert (out[1].user_id, out[1].activity_date, out[1].event_name, out[1].reason) == ("42", dt.date(2025, 11, 2), "purchase", None)
     assert (out[2].user_id, out[2].reason) == ("007", None)
     assert (out[3].user_id, out[3].activity_date, out[3].event_name) == ("9", dt.date(2025, 11, 3), "app_open")
     assert (out[4].user_id, out[4].activity_date, out[4].reason) == (None, dt.date(2025, 11, 3), "missing_user")
     assert out[5].reason == "missing_user"
-    for n in (6, 7, 8, 9, 10, 11, 12, 13, 15):
+    for n in (6, 7, 8, 9, 10, 11, 12, 13, 15, 16):
         assert (out[n].reason, out[n].activity_date, out[n].user_id) == ("bad_time", None, "5"), n
     assert (out[14].user_id, out[14].activity_date, out[14].reason) == ("guest-3fa91c", dt.date(2024, 2, 29), None)
 
