@@ -37,58 +37,70 @@ START = dt.date(2025, 11, 1)
 END = dt.date(2026, 1, 31)
 
 
-def _store(spark: SparkSession, rows: DataFrame, table_path: str | None) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, table_path: str | None, replace_range=None) -> DataFrame:
+    """Return ``rows``, or store them at ``table_path`` and return the table.
+
+    By default the rows are appended and the write is refused when a key is
+    already stored.  ``replace_range=(start, end)`` re-runs instead: the date
+    partitions of that range are overwritten with the rows, other dates untouched.
+    """
     if table_path is None:
         return rows
     table = GrowthTable.create(spark, table_path)
-    table.append(rows)
+    if replace_range is None:
+        table.append(rows)
+    else:
+        s, e = check_range(*replace_range)
+        table.replace_days(rows, [s + dt.timedelta(days=i) for i in range((e - s).days + 1)])
     return table.read()
 
 
 # -- backfills ---------------------------------------------------------------
 
 
-def growth_backfill(spark, data_dir, start=START, end=END, table_path=None) -> DataFrame:
+def growth_backfill(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """Every user on every day of [start, end] from the whole app log."""
     rows = backfill(event_activity(read_user_events(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
-def growth_backfill_purchases(spark, data_dir, start=START, end=END, table_path=None) -> DataFrame:
+def growth_backfill_purchases(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """The backfill with purchases as the only activity (a sparse log)."""
     rows = backfill(purchase_activity(read_user_events(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
-def growth_backfill_consistent(spark, data_dir, start=START, end=END, table_path=None) -> DataFrame:
+def growth_backfill_consistent(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """The backfill in the mode where backfills and consistent daily steps agree."""
     rows = backfill(event_activity(read_user_events(spark, data_dir)), start, end, mode="consistent")
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
 def growth_backfill_orders(
-    spark, data_dir, start=dt.date(1998, 1, 1), end=dt.date(1998, 3, 31), table_path=None
+    spark, data_dir, start=dt.date(1998, 1, 1), end=dt.date(1998, 3, 31), table_path=None, replace=False
 ) -> DataFrame:
     """The backfill over the order log: customers as users, order days as activity."""
     rows = backfill(order_activity(read_orders(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
-def growth_backfill_imported(spark, data_dir, start=START, end=END, table_path=None, quarantine_path=None) -> DataFrame:
+def growth_backfill_imported(
+    spark, data_dir, start=START, end=END, table_path=None, quarantine_path=None, replace=False
+) -> DataFrame:
     """The backfill over validated legacy export lines (text ids, ISO time strings)."""
     validated = validate_imports(read_imported_events(spark, data_dir))
     if quarantine_path is not None:
         validated.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
     rows = backfill(validated_activity(validated), start, end)
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
-def growth_backfill_combined(spark, data_dir, start=START, end=END, table_path=None) -> DataFrame:
+def growth_backfill_combined(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """The backfill over app events and legacy lines together; the same text id is one user."""
     app = event_activity(read_user_events(spark, data_dir))
     legacy = validated_activity(validate_imports(read_imported_events(spark, data_dir)))
     rows = backfill(app.unionByName(legacy), start, end)
-    return _store(spark, rows, table_path)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
 # -- daily steps ---------------------------------------------------------------

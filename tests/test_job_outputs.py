@@ -39,3 +39,13 @@ def test_quarantine_and_late_tables(spark, sf0001, tmp_dir):
     assert flagged.count() == quality.clock_anomalies(spark, sf0001).count()
     late = quality.late_event_capture(spark, sf0001, table_path=f"{tmp_dir}/late")
     assert late.count() == quality.late_event_capture(spark, sf0001).count()
+
+
+def test_backfill_rerun_replaces_only_its_range(spark, sf0001, tmp_dir):
+    path = f"{tmp_dir}/growth"
+    growth.growth_backfill(spark, sf0001, end="2025-11-10", table_path=path)
+    before = spark.read.parquet(path).where(F.col("date") < F.lit("2025-11-05").cast("date")).count()
+    again = growth.growth_backfill(spark, sf0001, start="2025-11-05", end="2025-11-10", table_path=path, replace=True)
+    fresh = growth.growth_backfill(spark, sf0001, start="2025-11-05", end="2025-11-10")
+    assert again.where(F.col("date") < F.lit("2025-11-05").cast("date")).count() == before
+    assert again.where(F.col("date") >= F.lit("2025-11-05").cast("date")).count() == fresh.count()
