@@ -29,6 +29,7 @@ from growthlens.sources.readers import (
     read_growth_snapshot,
     read_imported_events,
     read_orders,
+    read_shared_events,
     read_user_events,
 )
 from growthlens.session import fresh_dir
@@ -84,6 +85,17 @@ def growth_backfill_orders(
     return _store(spark, rows, table_path, (start, end) if replace else None)
 
 
+def growth_backfill_shared_events(
+    spark, data_dir, start=dt.date(2024, 1, 1), end=dt.date(2024, 1, 31), event_type=None, table_path=None, replace=False
+) -> DataFrame:
+    """The backfill over the shared click-stream table, optionally one event type only."""
+    events = read_shared_events(spark, data_dir)
+    if event_type is not None:
+        events = events.where(F.col("event_type") == F.lit(event_type))
+    rows = backfill(event_activity(events, time_col="ts"), start, end)
+    return _store(spark, rows, table_path, (start, end) if replace else None)
+
+
 def growth_backfill_imported(
     spark, data_dir, start=START, end=END, table_path=None, quarantine_path=None, replace=False
 ) -> DataFrame:

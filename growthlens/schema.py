@@ -66,3 +66,15 @@ ACTIVITY_SCHEMA = T.StructType(
         T.StructField("day", T.DateType(), True),
     ]
 )
+
+# The shared click-stream table: one row per event with a wall-clock ``ts``.
+SHARED_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType(), True),
+        T.StructField("ts", T.TimestampNTZType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("event_type", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+        T.StructField("props", T.StringType(), True),
+    ]
+)

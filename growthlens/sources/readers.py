@@ -12,6 +12,7 @@ from growthlens.schema import (
     GROWTH_SCHEMA,
     IMPORTED_EVENTS_SCHEMA,
     ORDERS_SCHEMA,
+    SHARED_EVENTS_SCHEMA,
     USER_EVENTS_SCHEMA,
 )
 
@@ -35,6 +36,11 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ORDERS_SCHEMA).parquet(table_path(data_dir, "orders"))
 
 
+def read_shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared click-stream table (``events``): ``ts`` is the event time."""
+    return spark.read.schema(SHARED_EVENTS_SCHEMA).parquet(table_path(data_dir, "events"))
+
+
 def read_growth_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored growth rows (``growth_snapshot``) as a growth-table DataFrame."""
     return spark.read.schema(GROWTH_SCHEMA).parquet(table_path(data_dir, "growth_snapshot"))

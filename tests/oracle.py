@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["user_events", "imported_events", "growth_snapshot", "orders"]
+TABLES = ["user_events", "imported_events", "growth_snapshot", "orders", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
