@@ -37,6 +37,15 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, state_dir: str, output_path: str) -> None:
+    # The batch is read several times below; keep it cached for the batch's duration.
+    batch.persist()
+    try:
+        _apply(spark, batch, state_dir, output_path)
+    finally:
+        batch.unpersist()
+
+
+def _apply(spark: SparkSession, batch: DataFrame, state_dir: str, output_path: str) -> None:
     seen_path = f"{state_dir}/seen"
     rows = (
         batch.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())

@@ -41,6 +41,14 @@ class ImportStream:
         return valid.unionByName(bad)
 
     def apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        # The batch is read by both writes below; keep it cached for the batch's duration.
+        batch.persist()
+        try:
+            self._apply(batch)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame) -> None:
         validated = validate_imports(batch)
         files = validated.select("source_file").distinct()
         known = self.stored().join(files, "source_file", "left_semi").select("source_file", "line_no")
