@@ -7,7 +7,7 @@ repetitive text: a rolling hash picks a trigger in every string, strings in a ro
 the same trigger form a phrase, and equal text is parsed alike wherever it stands.
 Phrases are sorted by trigger and content.  A phrase seen before settles all of its
 strings at once.  Only phrases that share a trigger with a different phrase need their
-own suffixes sorted, and those are few: they lie where repeated passages begin and end.
+own suffixes compared, and those are few: they lie where repeated passages begin and end.
 """
 
 import hashlib
@@ -22,24 +22,31 @@ from growthlens.llm.storage import read_table, staged
 
 LENGTH, GRAM = 100, 24
 #: Bytes parsed at a time, so that numpy's arrays stay small; a longer text is parsed in parts.
-PART = 2 << 20
+PART = 1 << 18
+#: Phrases of one trigger that a task compares by itself; the strings of larger groups are dealt out by content.
+GROUP = 20_000
 SLOT = (1 << 24) - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROWS = "key_a long, key_b long, doc_id long, place long"
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-_VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
+_VALUES = np.random.default_rng(5).integers(0, 1 << 64, (3, 256), np.uint64)
+
+
+def rolling(data: np.ndarray, length: int, values: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``length`` bytes, put together from runs of doubled sizes."""
+    total, held, run, size = None, 0, values[data], 1
+    while size <= length:
+        if length & size:
+            total = run if total is None else total[: len(run) - held] * ODD ** np.uint64(size) + run[held:]
+            held += size
+        run, size = run[: max(0, len(run) - size)] * ODD ** np.uint64(size) + run[size:], 2 * size
+    mixed = (total ^ (total >> np.uint64(29))) * ODD
+    return mixed ^ (mixed >> np.uint64(32))
 
 
 def triggers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every string of ``LENGTH`` bytes: where its trigger starts; and the hash of each run of ``GRAM`` bytes."""
-    value, by_size, size = _VALUES[data], {}, 1
-    while size <= GRAM:
-        by_size[size] = value
-        value, size = value[: max(0, len(value) - size)] * ODD ** np.uint64(size) + value[size:], 2 * size
-    small, large = by_size[8], by_size[16]
-    gram = large[: len(data) - GRAM + 1] * ODD ** np.uint64(8) + small[16:]
-    gram = (gram ^ (gram >> np.uint64(29))) * ODD
-    gram ^= gram >> np.uint64(32)
+    gram = rolling(data, GRAM, _VALUES[0])
     least, span, wanted = (gram & ~np.uint64(SLOT)) | np.arange(len(gram), dtype=np.uint64), 1, LENGTH - GRAM + 1
     while 2 * span <= wanted:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
@@ -123,10 +130,10 @@ def _settle(batches):
         mixed = np.zeros(len(a), bool)
         mixed[heads] = followed | same_a[heads] & (np.append(before[1], b[:-1])[heads] != 0)
         if waiting is not None and len(heads) and a[heads[0]] == waiting[0]:
-            yield pd.DataFrame({"doc_id": [waiting[1]], "place": [waiting[2]], "mixed": [True]})
+            yield pd.DataFrame({"key_a": [waiting[0]], "doc_id": [waiting[1]], "place": [waiting[2]], "mixed": [True]})
             waiting = None
         out = repeat | mixed
-        yield pd.DataFrame({"doc_id": doc_id[out], "place": place[out], "mixed": mixed[out]})
+        yield pd.DataFrame({"key_a": a[out], "doc_id": doc_id[out], "place": place[out], "mixed": mixed[out]})
         if len(heads):
             k = heads[-1]
             waiting = None if mixed[k] else (a[k], doc_id[k], place[k])
@@ -134,11 +141,76 @@ def _settle(batches):
 
 
 def _marks(keyed: DataFrame) -> DataFrame:
-    """Settled places of each document, as two lists: repeated and mixed phrases."""
+    """For each document the places that repeat, and those of mixed phrases with their triggers."""
     ordered = keyed.repartition("key_a").sortWithinPartitions("key_a", "key_b", "doc_id", "place")
-    found = ordered.mapInPandas(_settle, "doc_id long, place long, mixed boolean")
-    lists = [F.collect_list(F.when(F.col("mixed") == m, F.col("place"))).alias(n) for n, m in (("repeated", False), ("mixed", True))]
-    return found.groupBy(F.col("doc_id").alias("marked_id")).agg(*lists)
+    found = ordered.mapInPandas(_settle, "key_a long, doc_id long, place long, mixed boolean")
+    return found.groupBy(F.col("doc_id").alias("marked_id")).agg(
+        F.collect_list(F.when(~F.col("mixed"), F.col("place"))).alias("repeated"),
+        F.collect_list(F.when(F.col("mixed"), F.col("place"))).alias("mixed"),
+        F.collect_list(F.when(F.col("mixed"), F.col("key_a"))).alias("triggers"),
+    )
+
+
+def _contents(batches):
+    """The bytes of every mixed phrase."""
+    for rows in batches:
+        out = []
+        for doc_id, text, places, keys in rows[["doc_id", "text", "mixed", "triggers"]].itertuples(index=False):
+            if places is not None and len(places):
+                data = text.encode("utf-8", "surrogatepass")
+                out += [(k, doc_id, p, data[p >> 24 : (p >> 24) + (p & SLOT) + LENGTH - 1]) for k, p in zip(keys, places)]
+        yield pd.DataFrame(out, columns=["key_a", "doc_id", "place", "content"])
+
+
+def _strings(rows: pd.DataFrame):
+    """Two hashes, document and position of all strings of some phrases, in corpus order."""
+    rows = rows.sort_values(["doc_id", "place"])
+    data = np.frombuffer(b"".join(rows["content"]), np.uint8)
+    place = rows["place"].to_numpy()
+    count = place & SLOT
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    size = count + LENGTH - 1
+    at = np.repeat(np.cumsum(size) - size, count) + step
+    one, two = (rolling(data, LENGTH, v)[at].view(np.int64) for v in _VALUES[1:])
+    return one, two, np.repeat(rows["doc_id"].to_numpy(), count), np.repeat(place >> 24, count) + step
+
+
+def _compare(batches):
+    """Strings of phrases sorted by trigger: repeats, joined to runs, and all strings of oversized groups."""
+
+    def decided(rows):
+        one, two, doc_id, start = _strings(rows)
+        told = _earliest(one, two, doc_id, start)
+        again = np.flatnonzero(told["key_b"].to_numpy() == 0)
+        new = np.append(True, (np.diff(start[again]) != 1) | (np.diff(doc_id[again]) != 0))[: len(again)]
+        heads = np.flatnonzero(new)
+        place = _place(start[again[heads]], np.diff(np.append(heads, len(again))))
+        return pd.DataFrame({"key_a": place ^ doc_id[again[heads]], "key_b": 0, "doc_id": doc_id[again[heads]], "place": place})
+
+    def dealt(rows):
+        one, two, doc_id, start = _strings(rows)
+        return _earliest(one, two, doc_id, _place(start, np.int64(1)))
+
+    held, large = None, None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        key = rows["key_a"].to_numpy()
+        if large is not None and (more := key == large).any():
+            yield dealt(rows[more])
+            rows, key = rows[~more], key[~more]
+        if len(rows):
+            whole = key != key[-1]
+            if whole.any():
+                yield decided(rows[whole])
+            held = rows[~whole]
+            if len(held) > GROUP:
+                large = key[-1]
+                yield dealt(held)
+                held = None
+        else:
+            held = None
+    if held is not None and len(held):
+        yield decided(held)
 
 
 def _removed(size: int, places: np.ndarray) -> np.ndarray:
@@ -161,45 +233,16 @@ def _numbers(values) -> np.ndarray:
     return np.array([] if values is None else values, np.int64)
 
 
-def _judge(keep_text: bool):
-    """Finished documents with their report, and those with mixed phrases with their bytes instead."""
-
-    def judge(batches):
-        for rows in batches:
-            out = []
-            for doc_id, text, repeated, mixed in rows[["doc_id", "text", "repeated", "mixed"]].itertuples(index=False):
-                data = (text or "").encode("utf-8", "surrogatepass")
-                if len(open_ := _numbers(mixed)):
-                    out.append((doc_id, len(data), None, None, None, data, _numbers(repeated), open_))
-                else:
-                    *report, kept = _report(doc_id, data, _numbers(repeated))
-                    out.append((*report, kept if keep_text else None, None, None))
-            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "data", "repeated", "mixed"]
-            yield pd.DataFrame(out, columns=names).astype({n: "Int64" for n in names[:4]})
-
-    return judge
-
-
-def _suffixes(batches):
-    """Every string of the mixed phrases, keyed by its leading bytes' order and its content."""
-    digest = xxhash.xxh3_128_intdigest
-    for rows in batches:
-        for doc_id, data, mixed in sorted(zip(rows["doc_id"], rows["data"], rows["mixed"]), key=lambda r: r[0]):
-            places = np.sort(_numbers(mixed))
-            starts = np.concatenate([np.arange(p >> 24, (p >> 24) + (p & SLOT)) for p in places])
-            keys = [digest(data[i : i + LENGTH]) for i in starts.tolist()]
-            pair = np.array([(k >> 64, k & 0xFFFFFFFFFFFFFFFF) for k in keys], np.uint64).view(np.int64)
-            yield _earliest(pair[:, 0], pair[:, 1], np.full(len(starts), doc_id), _place(starts, 1))
-
-
 def _finish(keep_text: bool):
     def finish(batches):
         for rows in batches:
             out = []
-            for doc_id, data, repeated, more in rows[["doc_id", "data", "repeated", "more"]].itertuples(index=False):
+            for doc_id, text, repeated, more in rows[["doc_id", "text", "repeated", "more"]].itertuples(index=False):
+                data = (text or "").encode("utf-8", "surrogatepass")
                 *report, kept = _report(doc_id, data, np.concatenate([_numbers(repeated), _numbers(more)]))
                 out.append((*report, kept if keep_text else None))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
     return finish
 
@@ -215,24 +258,17 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True, id_col: str = "doc_i
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     long_enough = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    marks = _marks(long_enough.mapInPandas(_phrases, ROWS))
-    judged = staged(
-        texts.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
-        .select("doc_id", "text", "repeated", "mixed")
-        .mapInPandas(_judge(keep_text), f"{REPORT}, data binary, repeated array<long>, mixed array<long>"),
-        "passages",
-    )
-    open_ = judged.where("n_removed is null").select("doc_id", "data", "repeated", "mixed")
-    more = _marks(open_.select("doc_id", "data", "mixed").mapInPandas(_suffixes, ROWS)).select("marked_id", F.col("repeated").alias("more"))
-    finished = (
-        open_.select("doc_id", "data", "repeated")
-        .join(more, F.col("doc_id") == F.col("marked_id"), "left")
-        .select("doc_id", "data", "repeated", "more")
-        .mapInPandas(_finish(keep_text), f"{REPORT}, kept binary")
+    marks = staged(_marks(long_enough.mapInPandas(_phrases, ROWS)), "phrases")
+    # Both joins below read one and the same shuffle of the texts.
+    dealt = texts.repartition("doc_id").join(marks, F.col("doc_id") == F.col("marked_id"), "left")
+    contents = dealt.select("doc_id", "text", "mixed", "triggers").mapInPandas(
+        _contents, "key_a long, doc_id long, place long, content binary"
     )
-    done = judged.where("n_removed is not null").withColumnRenamed("data", "kept").drop("repeated", "mixed")
-    every = done.unionByName(finished)
-    return every if keep_text else every.drop("kept")
+    compared = contents.repartition("key_a").sortWithinPartitions("key_a").mapInPandas(_compare, ROWS)
+    more = _marks(compared).select(F.col("marked_id").alias("more_id"), F.col("repeated").alias("more"))
+    every = dealt.join(more, F.col("doc_id") == F.col("more_id"), "left").select("doc_id", "text", "repeated", "more")
+    found = every.mapInPandas(_finish(keep_text), f"{REPORT}, kept binary")
+    return found if keep_text else found.drop("kept")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
