@@ -24,7 +24,7 @@ LENGTH, GRAM = 100, 24
 #: Bytes parsed at a time, so that numpy's arrays stay small; a longer text is parsed in parts.
 PART = 1 << 18
 #: Phrases of one trigger that a task compares by itself; the strings of larger groups are dealt out by content.
-GROUP = 20_000
+GROUP = 2_000
 SLOT = (1 << 24) - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROWS = "key_a long, key_b long, doc_id long, place long"
