@@ -199,6 +199,10 @@ def _compare(batches):
             yield dealt(rows[more])
             rows, key = rows[~more], key[~more]
         if len(rows):
+            _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+            if (more := (size[group] > GROUP) & (key != key[-1])).any():
+                yield dealt(rows[more])
+                rows, key = rows[~more], key[~more]
             whole = key != key[-1]
             if whole.any():
                 yield decided(rows[whole])
