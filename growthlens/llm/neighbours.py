@@ -134,7 +134,8 @@ def nearest_neighbours(
     recall: float = 0.96,
     sample: int = 20_000,
     probes: int = 100,
-    block: int = 10_000,
+    block: int = 2_000,
+    query_block: int = 20_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -145,8 +146,8 @@ def nearest_neighbours(
     vectors, and the length of the walk from ``probes`` queries so that it finds the share
     ``recall`` of their true neighbours; every vector is indexed.  Null, zero and non-finite
     vectors, and those whose length differs from most, take no part.  Vectors are stored
-    in blocks of about ``block`` rows, which splits cells that hold many, and queries go
-    only to the blocks that have a cell of their walk.  Ids should be unique.
+    in blocks of about ``block`` rows, which splits cells that hold many, and queries go,
+    ``query_block`` at a time, only to the blocks that have a cell of their walk.  Ids should be unique.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")
@@ -170,7 +171,7 @@ def nearest_neighbours(
     begins, at = {}, 0
     for cell, held in sorted(index.sizes.items()):
         begins[cell], at = at, at + held
-    query_blocks = math.ceil(total / 20 / (2 * block))
+    query_blocks = math.ceil(stored.where("asks").count() / query_block) or 1
 
     @F.pandas_udf("int")
     def block_of(cells: pd.Series, ids: pd.Series) -> pd.Series:

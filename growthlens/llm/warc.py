@@ -10,6 +10,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pandas as pd
@@ -85,7 +86,7 @@ def _frames(date: str, level: int):
             )
             out = []
             if packer is None:
-                first = [r for r, _ in zip(records, range(DICTIONARY_SAMPLES))]
+                first = list(islice(records, DICTIONARY_SAMPLES))
                 content = _dictionary(first)
                 out.append(DICTIONARY_FRAME.to_bytes(4, "little") + len(content).to_bytes(4, "little") + content)
                 packer = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(content))
