@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layout of a legacy time string (groups: year, month, day, hour, minute, second).
-ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d{1,6})?)?Z?$"
+ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d{1,6})?)?Z?\z"
 
 
 def trim_blanks(col: Column | str) -> Column:
     """Strip leading and trailing spaces and tabs only."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_legacy_day(col: Column | str) -> Column:

@@ -58,8 +58,8 @@ def gap_quantiles(activity: DataFrame, start, end) -> DataFrame:
     return q.select(*[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def events_per_user(events: DataFrame, start, end) -> DataFrame:
-    """Distinct event ids per user with a day in [start, end] (copies count once)."""
+def _user_events(events: DataFrame, start, end) -> DataFrame:
+    """Distinct (user, event id) pairs with a day in [start, end]."""
     s, e = check_range(start, end)
     day = F.to_date("event_time")
     return (
@@ -67,11 +67,14 @@ def events_per_user(events: DataFrame, start, end) -> DataFrame:
         .where((day >= F.lit(s)) & (day <= F.lit(e)))
         .select(F.col("user_id").cast("string").alias("user_id"), "event_id")
         .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("events"))
     )
 
 
+def events_per_user(events: DataFrame, start, end) -> DataFrame:
+    """Distinct event ids per user with a day in [start, end] (copies count once)."""
+    return _user_events(events, start, end).groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+
+
 def events_per_user_quantiles(events: DataFrame, start, end) -> DataFrame:
     counts = events_per_user(events, start, end)
     q = counts.agg(F.percentile_approx("events", QUANTILES, ACCURACY).alias("q"), F.max("events").alias("max_events"))
@@ -86,10 +89,11 @@ def heavy_hitters(events: DataFrame, start, end, share: float = 0.01) -> DataFra
 
     Counts are exact distinct counts from a two-stage aggregate (pairs shuffled on
     user and event, then a partial count per user), so the listing error is zero,
-    well inside the allowed bounds; the total is a scalar subquery.
+    well inside the allowed bounds; the total, in which an id shared by several
+    users counts once, is a scalar subquery.
     """
     counts = events_per_user(events, start, end)
-    total = counts.agg(F.sum("events").alias("t"))
+    total = _user_events(events, start, end).select("event_id").distinct().agg(F.count(F.lit(1)).alias("t"))
     return counts.where(F.col("events") >= F.lit(share) * total.scalar()).select(
         "user_id", F.col("events").cast("double").alias("events_estimate")
     )

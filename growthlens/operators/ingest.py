@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.columns import day_of, event_kind, user_text
 from growthlens.functions.timeparse import parse_legacy_day, trim_blanks
+from growthlens.sources.readers import append_unseen
 
 NULL_USER = "null_user"
 NULL_TIME = "null_time"
@@ -57,9 +58,8 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def ingest_events(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Store clean rows partitioned by ``activity_date`` and rejected rows with their reason."""
-    rejected_events(events).write.mode("append").parquet(quarantine_path)
-    clean_events(events).write.mode("append").partitionBy("activity_date").parquet(clean_path)
-    return events.sparkSession.read.parquet(clean_path).select(CLEAN_EVENT_COLUMNS)
+    append_unseen(rejected_events(events), quarantine_path, ["event_id"])
+    return append_unseen(clean_events(events), clean_path, ["event_id"], "activity_date").select(CLEAN_EVENT_COLUMNS)
 
 
 IMPORT_COLUMNS = ["source_file", "line_no", "user_id", "activity_date", "event_name", "reason"]
@@ -95,5 +95,6 @@ def validate_imports(imported: DataFrame) -> DataFrame:
 
 def store_validated(validated: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Quarantine lines with a reason; store valid lines partitioned by activity date."""
-    validated.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    validated.where(F.col("reason").isNull()).write.mode("append").partitionBy("activity_date").parquet(valid_path)
+    line = ["source_file", "line_no"]
+    append_unseen(validated.where(F.col("reason").isNotNull()), quarantine_path, line)
+    append_unseen(validated.where(F.col("reason").isNull()), valid_path, line, "activity_date")

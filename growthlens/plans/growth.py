@@ -38,22 +38,21 @@ START = dt.date(2025, 11, 1)
 END = dt.date(2026, 1, 31)
 
 
-def _store(spark: SparkSession, rows: DataFrame, table_path: str | None, replace_range=None) -> DataFrame:
-    """Return ``rows``, or store them at ``table_path`` and return the table.
+def _store(spark: SparkSession, rows: DataFrame, table_path: str | None, span, replace: bool) -> DataFrame:
+    """Return ``rows``, or store them at ``table_path`` and return them as stored.
 
     By default the rows are appended and the write is refused when a key is
-    already stored.  ``replace_range=(start, end)`` re-runs instead: the date
-    partitions of that range are overwritten with the rows, other dates untouched.
+    already stored.  ``replace`` re-runs instead: the date partitions of ``span``
+    (first and last day) are overwritten with the rows, other dates untouched.
     """
     if table_path is None:
         return rows
-    table = GrowthTable.create(spark, table_path)
-    if replace_range is None:
-        table.append(rows)
+    table, (first, last) = GrowthTable.create(spark, table_path), check_range(*span)
+    if replace:
+        table.replace_days(rows, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
     else:
-        s, e = check_range(*replace_range)
-        table.replace_days(rows, [s + dt.timedelta(days=i) for i in range((e - s).days + 1)])
-    return table.read()
+        table.append(rows)
+    return table.read().where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
 # -- backfills ---------------------------------------------------------------
@@ -62,19 +61,19 @@ def _store(spark: SparkSession, rows: DataFrame, table_path: str | None, replace
 def growth_backfill(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """Every user on every day of [start, end] from the whole app log."""
     rows = backfill(event_activity(read_user_events(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_purchases(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """The backfill with purchases as the only activity (a sparse log)."""
     rows = backfill(purchase_activity(read_user_events(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_consistent(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
     """The backfill in the mode where backfills and consistent daily steps agree."""
     rows = backfill(event_activity(read_user_events(spark, data_dir)), start, end, mode="consistent")
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_orders(
@@ -82,7 +81,7 @@ def growth_backfill_orders(
 ) -> DataFrame:
     """The backfill over the order log: customers as users, order days as activity."""
     rows = backfill(order_activity(read_orders(spark, data_dir)), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_shared_events(
@@ -93,7 +92,7 @@ def growth_backfill_shared_events(
     if event_type is not None:
         events = events.where(F.col("event_type") == F.lit(event_type))
     rows = backfill(event_activity(events, time_col="ts"), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_imported(
@@ -104,7 +103,7 @@ def growth_backfill_imported(
     if quarantine_path is not None:
         validated.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
     rows = backfill(validated_activity(validated), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 def growth_backfill_combined(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
@@ -112,7 +111,7 @@ def growth_backfill_combined(spark, data_dir, start=START, end=END, table_path=N
     app = event_activity(read_user_events(spark, data_dir))
     legacy = validated_activity(validate_imports(read_imported_events(spark, data_dir)))
     rows = backfill(app.unionByName(legacy), start, end)
-    return _store(spark, rows, table_path, (start, end) if replace else None)
+    return _store(spark, rows, table_path, (start, end), replace)
 
 
 # -- daily steps ---------------------------------------------------------------
@@ -135,7 +134,11 @@ def _step_from_snapshot(spark, data_dir, day, mode, table_path):
     snapshot = read_growth_snapshot(spark, data_dir)
     yesterday = snapshot.where(F.col("date") == F.lit(previous_day(x)))
     rows = daily_step(yesterday, users_active_on(event_activity(events), x), x, mode)
-    return _store(spark, rows, table_path)
+    if table_path is None:
+        return rows
+    table = GrowthTable.create(spark, table_path)
+    table.append_new_days(rows, [x])
+    return table.read_day(x)
 
 
 def growth_daily_step(spark, data_dir, day=START, table_path=None) -> DataFrame:

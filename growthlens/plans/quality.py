@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from growthlens.operators import ingest, quality
 from growthlens.plans.growth import END, START
-from growthlens.sources.readers import read_imported_events, read_user_events
+from growthlens.sources.readers import append_unseen, read_imported_events, read_user_events
 
 
 def redelivery_summary(spark, data_dir) -> DataFrame:
@@ -18,8 +18,7 @@ def clock_anomalies(spark, data_dir, max_delay_days: int = 30, quarantine_path=N
     """Rows with untrustworthy device clocks; optionally stored in a quarantine table."""
     flagged = quality.clock_anomalies(read_user_events(spark, data_dir), dt.timedelta(days=max_delay_days))
     if quarantine_path is not None:
-        flagged.write.mode("append").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
+        return append_unseen(flagged, quarantine_path, ["event_id"])
     return flagged
 
 
@@ -37,8 +36,7 @@ def late_event_capture(spark, data_dir, table_path=None) -> DataFrame:
     """Events that arrived after their day closed; optionally stored in a late-events table."""
     late = quality.late_events(read_user_events(spark, data_dir))
     if table_path is not None:
-        late.write.mode("append").partitionBy("event_date").parquet(table_path)
-        return spark.read.parquet(table_path).select("event_id", "user_id", "event_time", "arrival", "event_date")
+        return append_unseen(late, table_path, ["event_id"], "event_date")
     return late
 
 

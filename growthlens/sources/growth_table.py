@@ -23,7 +23,10 @@ _DATE_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
 
 
 class KeyViolationError(ValueError):
-    """A batch would break the table's key; nothing was written."""
+    """A batch would break the table's key; nothing was written.
+
+    ``violations`` holds some of the offending keys, 20 at most, for the message.
+    """
 
     def __init__(self, message: str, violations: list | None = None):
         super().__init__(message)
@@ -79,8 +82,12 @@ class GrowthTable:
         return self.spark.read.schema(GROWTH_SCHEMA).parquet(self.path).select(GROWTH_COLUMNS)
 
     def read_day(self, day) -> DataFrame:
-        """One date partition (partition-pruned: other days' files are not opened)."""
-        return self.read().where(F.col("date") == F.lit(as_date(day)))
+        """One date partition; only that day's folder is listed and opened."""
+        folder = f"{self.path}/date={as_date(day).isoformat()}"
+        try:
+            return self.spark.read.schema(GROWTH_SCHEMA).option("basePath", self.path).parquet(folder).select(GROWTH_COLUMNS)
+        except AnalysisException:
+            return self.spark.createDataFrame([], GROWTH_SCHEMA)
 
     def history(self, user_id: str) -> DataFrame:
         """Every stored row of one user, matched on the exact text id."""
@@ -137,11 +144,9 @@ class GrowthTable:
         """Append rows whose keys are unique by construction as the new partitions ``days``.
 
         Used by jobs that build whole days (daily steps, replays): instead of a key
-        check over the rows, the file listing must show none of ``days`` stored.
+        check over the rows, none of the folders of ``days`` may hold a row.
         """
-        wanted = {as_date(d) for d in days}
-        clash = sorted(wanted & set(self.partition_days()))
-        clash = [d for d in clash if self.has_rows(d)]
+        clash = [d for d in sorted({as_date(d) for d in days}) if self.has_rows(d)]
         if clash:
             raise KeyViolationError(f"days already stored: {clash[:5]}")
         self._write(rows.select(GROWTH_COLUMNS), "append")
@@ -154,14 +159,13 @@ class GrowthTable:
         """
         wanted = sorted({as_date(d) for d in days})
         rows = rows.select(GROWTH_COLUMNS)
+        rows = self._staged(rows)
         outside = rows.where(F.col("date").isNull() | ~F.col("date").isin(wanted)).limit(1).count()
         if outside:
             raise KeyViolationError("replacement refused: rows dated outside the replaced days")
         bad = key_violations(rows, rows.limit(0)).limit(20).collect()
         if bad:
             raise KeyViolationError(f"replacement refused: {len(bad)}+ key violations, e.g. {bad[:3]}", bad)
-        if any(self.path in f for f in rows.inputFiles()):
-            rows = self._staged(rows)
         present = {r[0] for r in rows.select("date").distinct().collect()}
         if present:
             self._write(rows, "overwrite", dynamic=True)
@@ -182,7 +186,7 @@ class GrowthTable:
         )
 
     def _staged(self, rows: DataFrame) -> DataFrame:
-        """Materialise rows that read this table, so overwriting it is safe."""
+        """Rows computed once and stored apart, so that checks and the write only read them."""
         from growthlens.session import fresh_dir
 
         stage = fresh_dir(self.spark, "stage")
@@ -190,7 +194,9 @@ class GrowthTable:
         return self.spark.read.schema(GROWTH_SCHEMA).parquet(stage).select(GROWTH_COLUMNS)
 
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
-        writer = rows.sortWithinPartitions("date", "user_id").write.mode(mode)
+        # Ranges of (date, user) give each date few files, each with its own stretch of users.
+        dealt = rows.repartitionByRange("date", "user_id").sortWithinPartitions("date", "user_id")
+        writer = dealt.write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date").parquet(self.path)

@@ -6,6 +6,7 @@ pushes both into the Parquet scan (``ReadSchema`` / ``PushedFilters``).
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from growthlens.functions.columns import check_range
 from growthlens.schema import (
@@ -21,6 +22,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def append_unseen(rows: DataFrame, path: str, keys: list[str], partition: str | None = None) -> DataFrame:
+    """Append the rows whose keys are not stored at ``path`` yet and return the stored table.
+
+    Running the same job again therefore adds nothing.  Null keys compare as equal.
+    """
+    spark = rows.sparkSession
+    try:
+        stored = spark.read.schema(rows.schema).parquet(path).select([F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        match = [rows[k].eqNullSafe(stored[f"_{k}"]) for k in keys]
+        rows = rows.join(stored, match, "left_anti")
+    except AnalysisException:
+        pass
+    writer = rows.write.mode("append")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def read_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app activity log (``user_events``)."""
     return spark.read.schema(USER_EVENTS_SCHEMA).parquet(table_path(data_dir, "user_events"))

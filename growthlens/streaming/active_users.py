@@ -1,14 +1,9 @@
 """Live daily active users per event-time day, with a watermark.
 
-The stream keeps, per day, the users seen so far; a day's count is emitted once
-the watermark (the latest plausible event time minus ``lateness``) passes the end
-of the day, and rows older than the watermark are dropped as too late.  Device
-clocks far ahead of the arrival time would drag the watermark into the future and
-drop everything after them, so rows more than ``max_ahead`` ahead of their arrival
-are excluded before the watermark is computed.
-
-State is bounded: deduplication keys and the per-day counts are evicted once the
-watermark passes them.
+The stream passes on each user's first event of a day as it arrives, and a day's count
+is the number of users passed on so far, so it can be read at any moment, for the
+current day too.  Events that arrive too late are dropped.  Keys are forgotten once the
+watermark over arrival times passes them; a user seen again after that still counts once.
 """
 
 import datetime as dt
@@ -20,26 +15,25 @@ from growthlens.schema import USER_EVENTS_SCHEMA
 from growthlens.streaming.common import file_stream, read_or_empty, run_available
 from pyspark.sql import types as T
 
-DAU_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("dau", T.LongType())])
+SIGHTING_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("user_id", T.StringType())])
 
 
-def live_daily_active_users(
-    stream: DataFrame, lateness: str = "2 days", max_ahead: dt.timedelta = dt.timedelta(hours=1)
-) -> DataFrame:
-    ahead = F.make_dt_interval(F.lit(max_ahead.days), F.lit(0), F.lit(0), F.lit(max_ahead.seconds))
-    plausible = stream.where(
-        F.col("user_id").isNotNull()
-        & F.col("event_time").isNotNull()
-        & (F.col("event_time") <= F.col("received_at") + ahead)
-    ).select(F.col("user_id").cast("string").alias("user_id"), as_instant("event_time").alias("ts"), F.to_date("event_time").alias("day"))
-    marked = plausible.withWatermark("ts", lateness)
-    first_seen = marked.dropDuplicatesWithinWatermark(["user_id", "day"])
-    counted = first_seen.groupBy(F.window("ts", "1 day")).agg(F.count(F.lit(1)).alias("dau"))
-    day_number = F.floor(F.unix_micros(F.col("window.start")) / F.lit(MICROS_PER_DAY)).cast("int")
-    return counted.select(F.date_from_unix_date(day_number).alias("date"), "dau")
-
+def first_sightings(stream: DataFrame, lateness: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """Each user's first event of a day, as soon as it arrives: ``date`` and ``user_id``.
 
-MICROS_PER_DAY = 86_400_000_000
+    Events that arrive more than ``lateness`` after their time are dropped.  The
+    watermark follows arrivals, not device clocks, so a clock that runs ahead counts on
+    its event day and closes nothing early; it only limits how long keys are remembered.
+    """
+    wait = F.make_dt_interval(F.lit(lateness.days), F.lit(0), F.lit(0), F.lit(lateness.seconds))
+    timely = stream.where(
+        F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("event_time") + wait >= F.col("received_at"))
+    )
+    rows = timely.select(
+        F.to_date("event_time").alias("date"), F.col("user_id").cast("string").alias("user_id"), as_instant("received_at").alias("arrived")
+    )
+    marked = rows.withWatermark("arrived", f"{int(lateness.total_seconds())} seconds")
+    return marked.dropDuplicatesWithinWatermark(["user_id", "date"]).select("date", "user_id")
 
 
 def as_instant(col: str):
@@ -55,7 +49,8 @@ def as_instant(col: str):
 def run_live_daily_active_users(
     spark: SparkSession, source_dir: str, state_dir: str, output_path: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Process what has landed and return the distinct users of every day seen so far, the current day included."""
     stream = file_stream(spark, source_dir, USER_EVENTS_SCHEMA, files_per_batch)
-    writer = live_daily_active_users(stream).writeStream.outputMode("append").format("parquet").option("path", output_path)
+    writer = first_sightings(stream).writeStream.outputMode("append").format("parquet").option("path", output_path)
     run_available(writer, f"{state_dir}/checkpoint")
-    return read_or_empty(spark, output_path, DAU_SCHEMA)
+    return read_or_empty(spark, output_path, SIGHTING_SCHEMA).groupBy("date").agg(F.count_distinct("user_id").alias("dau"))

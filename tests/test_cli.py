@@ -11,12 +11,16 @@ def test_lists_every_job(capsys):
     assert "growth_backfill" in jobs()
 
 
-def test_parses_parameters():
+def test_parses_parameters_by_their_defaults():
     import datetime as dt
 
-    assert parse_value("2025-11-30") == dt.date(2025, 11, 30)
-    assert parse_value("20") == 20 and parse_value("0.5") == 0.5 and parse_value("Churned") == "Churned"
+    from growthlens.plans import growth, tables
+    from growthlens.plans.quality import clock_anomalies
 
+    assert parse_value(growth.growth_backfill, "end", "2025-11-30") == dt.date(2025, 11, 30)
+    assert parse_value(growth.growth_backfill, "replace", "true") is True
+    assert parse_value(clock_anomalies, "max_delay_days", "7") == 7
+    assert parse_value(tables.user_history, "user_id", "042") == "042"
 
 def test_runs_a_job_to_parquet(spark, sf0001, tmp_dir):
     out = f"{tmp_dir}/balance"

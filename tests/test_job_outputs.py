@@ -47,5 +47,5 @@ def test_backfill_rerun_replaces_only_its_range(spark, sf0001, tmp_dir):
     before = spark.read.parquet(path).where(F.col("date") < F.lit("2025-11-05").cast("date")).count()
     again = growth.growth_backfill(spark, sf0001, start="2025-11-05", end="2025-11-10", table_path=path, replace=True)
     fresh = growth.growth_backfill(spark, sf0001, start="2025-11-05", end="2025-11-10")
-    assert again.where(F.col("date") < F.lit("2025-11-05").cast("date")).count() == before
+    assert spark.read.parquet(path).where(F.col("date") < F.lit("2025-11-05").cast("date")).count() == before
     assert again.where(F.col("date") >= F.lit("2025-11-05").cast("date")).count() == fresh.count()

@@ -27,9 +27,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 def test_job_matches_reference_sql_on_dirty_tables(spark, name):
     import os
 
-    from conftest import data_root
-
-    odd = os.path.join(data_root(), "odd")
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the scale folders")
     kwargs = {"days_per_commit": 92} if "replay" in name else {}
