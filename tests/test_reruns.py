@@ -47,3 +47,10 @@ def test_files_per_date_do_not_follow_the_number_of_tasks(spark, sf0001, tmp_dir
     table.append(rows)
     files = table.read().select(F.input_file_name().alias("f")).distinct().count()
     assert files <= 10 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_day_by_day_replay_equals_one_block(spark, sf0001):
+    end = dt.date(2025, 11, 4)
+    one = {tuple(map(str, r)) for r in growth.growth_replay(spark, sf0001, end=end).collect()}
+    block = {tuple(map(str, r)) for r in growth.growth_replay(spark, sf0001, end=end, days_per_commit=4).collect()}
+    assert one == block and len(one) > 100
