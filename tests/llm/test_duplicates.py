@@ -94,6 +94,18 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {1: f"{long}\nHeader\n--\n", 2: "--", 3: "", 4: None, 5: "", None: long, 6: "own words here"}
 
 
+def test_fingerprint_bits_follow_the_majority_of_words(spark):
+    sizes = [1, 2, 3, 8, 254, 255, 256, 257, 700]
+    docs = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n)), "x") for n in sizes], SCHEMA)
+    found = {r.doc_id: r.print for r in lines.line_fingerprints(docs).collect()}
+    hashes = {n: [] for n in sizes}
+    for r in docs.selectExpr("doc_id", "explode(split(text, ' ')) as word").selectExpr("doc_id", "xxhash64(word) as h").collect():
+        hashes[r.doc_id].append(r.h)
+    for n, own in hashes.items():
+        bits = sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in own) > n)
+        assert found[n] % (1 << 64) == bits, n
+
+
 def test_edited_lines_form_one_group(spark):
     r = random.Random(4)
     words = sentence(r, 200).split()
