@@ -9,7 +9,7 @@ validated legacy lines.  Rows with a NULL user or time are dropped here.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import as_date, day_of, event_kind, time_on_day, user_text
+from growthlens.functions.columns import as_date, day_of, event_kind, time_in_days, time_on_day, user_text
 
 
 def event_activity(events: DataFrame, user_col: str = "user_id", time_col: str = "event_time") -> DataFrame:
@@ -20,6 +20,11 @@ def event_activity(events: DataFrame, user_col: str = "user_id", time_col: str =
     )
 
 
+def activity_between(events: DataFrame, start, end) -> DataFrame:
+    """Activity of the days in [start, end] only, as a time range that reaches the scan."""
+    return event_activity(events.where(time_in_days("event_time", start, end)))
+
+
 def purchase_activity(events: DataFrame) -> DataFrame:
     """Activity restricted to purchases, matching the event name without case or padding."""
     return event_activity(events.where(event_kind("event_name") == F.lit("purchase")))

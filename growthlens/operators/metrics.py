@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import check_range, month_start, week_start
+from growthlens.functions.columns import check_range, day_between, month_start, week_start
 from growthlens.functions.states import CHURNED, NEW, RESURRECTED, RETAINED
 from growthlens.operators.backfill import classify, explode_days, user_day_sets
 from growthlens.sources.readers import calendar
@@ -24,15 +24,11 @@ def _calendar(spark, start, end, name="date") -> DataFrame:
 
 
 def _distinct_days(activity: DataFrame, lo, hi) -> DataFrame:
-    """Per user: the sorted distinct days in [lo, hi] and the first day of any date."""
-    day = F.col("day")
+    """Per user active in [lo, hi]: the sorted distinct days of that range."""
     return (
-        activity.where(F.col("user_id").isNotNull() & day.isNotNull())
+        activity.where(F.col("user_id").isNotNull() & day_between("day", lo, hi))
         .groupBy("user_id")
-        .agg(
-            F.min(day).alias("first_active"),
-            F.array_sort(F.collect_set(F.when((day >= F.lit(lo)) & (day <= F.lit(hi)), day))).alias("days"),
-        )
+        .agg(F.array_sort(F.collect_set("day")).alias("days"))
     )
 
 
@@ -257,16 +253,17 @@ def cohort_retention(activity: DataFrame, start, end, unit: str = "day") -> Data
         .groupBy("cohort", "k")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    sizes = per_user.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.select(
-        "cohort", "cohort_size",
+    # Every member is active at offset 0, so that count is the cohort's size.
+    counts = active.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("k", "active_users"))).alias("counts"))
+    grid = counts.select(
+        "cohort", "counts",
         F.explode(F.sequence(F.lit(0), (F.datediff(F.lit(last_c), F.col("cohort")) / size).cast("int"))).alias("k"),
     )
-    out = grid.join(active, ["cohort", "k"], "left").select(
+    out = grid.select(
         F.col("cohort").alias(names[0]),
         F.col("k").alias(names[1]),
-        "cohort_size",
-        F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
+        F.try_element_at("counts", F.lit(0)).alias("cohort_size"),
+        F.coalesce(F.try_element_at("counts", F.col("k")), F.lit(0)).cast("bigint").alias("active_users"),
     )
     return out.withColumn("retention", (F.col("active_users") / F.col("cohort_size")).cast("double"))
 
@@ -320,7 +317,7 @@ def activity_summary(events: DataFrame, start, end) -> DataFrame:
 def streaks(activity: DataFrame, start, end) -> DataFrame:
     """Longest run of consecutive active days per user, its first day, and the run ending on ``end``."""
     s, e = check_range(start, end)
-    per_user = _distinct_days(activity, s, e).where(F.size("days") > 0)
+    per_user = _distinct_days(activity, s, e)
     init = F.struct(
         F.lit(None).cast("date").alias("prev"),
         F.lit(0).alias("cur"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from growthlens.operators import approx
-from growthlens.operators.activity import event_activity
+from growthlens.operators.activity import activity_between, event_activity
 from growthlens.plans.growth import END, START
 from growthlens.sources.readers import read_user_events
 
@@ -17,7 +17,7 @@ def approx_rolling_active_users(spark, data_dir, start=START, end=END) -> DataFr
 
 
 def approx_gap_quantiles(spark, data_dir, start=START, end=END) -> DataFrame:
-    return approx.gap_quantiles(event_activity(read_user_events(spark, data_dir)), start, end)
+    return approx.gap_quantiles(activity_between(read_user_events(spark, data_dir), start, end), start, end)
 
 
 def approx_top_users(spark, data_dir, start=START, end=END, share: float = 0.01) -> DataFrame:

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.functions.columns import as_date
 from growthlens.operators import metrics
-from growthlens.operators.activity import event_activity
+from growthlens.operators.activity import activity_between, event_activity
 from growthlens.operators.backfill import backfill, backfill_on
 from growthlens.plans.growth import END, START
 from growthlens.sources.readers import read_user_events
@@ -48,7 +49,8 @@ def calendar_month_accounting(spark, data_dir, start=START, end=END) -> DataFram
 
 def rolling_active_users(spark, data_dir, start=START, end=END) -> DataFrame:
     """Daily, weekly and monthly active users on trailing windows, with stickiness."""
-    out = metrics.rolling_active(_activity(spark, data_dir), start, end)
+    first = as_date(start) - dt.timedelta(days=max(metrics.WINDOWS.values()) - 1)
+    out = metrics.rolling_active(activity_between(read_user_events(spark, data_dir), first, end), start, end)
     return out.withColumn("stickiness", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau")).cast("double"))
 
 
@@ -64,7 +66,7 @@ def weekly_cohort_retention(spark, data_dir, start=dt.date(2025, 11, 3), end=dt.
 
 def activity_gap_histogram(spark, data_dir, start=START, end=END) -> DataFrame:
     """Distribution of gaps between consecutive active days."""
-    return metrics.gap_histogram(_activity(spark, data_dir), start, end)
+    return metrics.gap_histogram(activity_between(read_user_events(spark, data_dir), start, end), start, end)
 
 
 def user_activity_summary(spark, data_dir, start=START, end=END) -> DataFrame:
@@ -74,7 +76,7 @@ def user_activity_summary(spark, data_dir, start=START, end=END) -> DataFrame:
 
 def active_streaks(spark, data_dir, start=START, end=END) -> DataFrame:
     """Longest and current runs of consecutive active days per user."""
-    return metrics.streaks(_activity(spark, data_dir), start, end)
+    return metrics.streaks(activity_between(read_user_events(spark, data_dir), start, end), start, end)
 
 
 def top_users_by_events(spark, data_dir, start=START, end=END, k: int = 20) -> DataFrame:
