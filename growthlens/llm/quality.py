@@ -115,7 +115,8 @@ def _join_sums(batches):
     for rows in batches:
         for line, sums in zip(rows["line"], rows["sums"]):
             total[line] = total.get(line, 0) + np.asarray(sums)
-    yield pd.DataFrame({"line": list(total), "sums": list(total.values())})
+    if total:
+        yield pd.DataFrame({"line": list(total), "sums": list(total.values())})
 
 
 def isotonic(x: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

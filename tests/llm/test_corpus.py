@@ -196,3 +196,11 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
         left = stage(spark, docs, sf0001)
         assert left.columns == docs.columns
     assert 0 < corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().count() < docs.count()
+
+
+def test_partitions_without_sums_return_no_rows(spark):
+    from growthlens.llm.quality import _join_sums
+
+    sums = spark.createDataFrame([(1, [1.0, 2.0]), (1, [3.0, 4.0])], "line int, sums array<double>").repartition(9, "line")
+    joined = sums.mapInPandas(_join_sums, "line int, sums array<double>").collect()
+    assert [tuple(r) for r in joined] == [(1, [4.0, 6.0])]
