@@ -117,6 +117,18 @@ def test_edited_lines_form_one_group(spark):
     assert met and met <= {f.doc_id for f in found}
 
 
+def test_lines_with_one_change_are_found_at_any_length(spark):
+    r = random.Random(8)
+    docs = []
+    for count in [8, 10, 12, 30, 60, 100] * 5:
+        words = sentence(r, count).split()
+        at = r.randrange(count)
+        docs += [" ".join(words), " ".join([*words[:at], "other", *words[at + 1 :]])]
+    docs += ["lighthouse", "lighthouse s", "river bank", "river tank", "contents", "content"]
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert sorted((f.doc_id, f.kept_doc_id) for f in found) == [(i + 1, i) for i in range(0, len(docs), 2)]
+
+
 def cut(rows):
     """Bytes left by checking every string of every text in order."""
     seen, out = set(), {}
