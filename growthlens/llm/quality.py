@@ -134,7 +134,7 @@ def isotonic(x: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> tuple[np.nd
 def fit(examples: DataFrame, ridge: float = 1e-3) -> KernelModel | None:
     """Fit on rows of statistics with a 0/1 column ``good``; rows with ``calibrates`` set shape the curve only.
 
-    Returns nothing when there are no rows to fit on.
+    Returns nothing when there are no rows to fit on or none to calibrate with.
     """
     fitted = examples.where("not calibrates")
     facts = fitted.agg(F.count("*"), *[F.mean(s) for s in STATISTICS], *[F.stddev_pop(s) for s in STATISTICS]).first()
@@ -152,9 +152,10 @@ def fit(examples: DataFrame, ridge: float = 1e-3) -> KernelModel | None:
 
     bins = F.round(F.least(F.greatest(raw(F.struct(*STATISTICS)), F.lit(-0.5)), F.lit(1.5)) * (CALIBRATION_BINS / 2))
     held = examples.where("calibrates").groupBy(bins.alias("bin")).agg(F.mean("good"), F.count("*")).orderBy("bin").collect()
-    if held:
-        x, mean, weight = np.array(held, float).T
-        model.curve = isotonic(x * 2 / CALIBRATION_BINS, mean, weight)
+    if not held:
+        return None
+    x, mean, weight = np.array(held, float).T
+    model.curve = isotonic(x * 2 / CALIBRATION_BINS, mean, weight)
     return model
 
 
@@ -166,8 +167,8 @@ def quality_scores(
     ``labels`` tells good (1) from bad (0) documents by ``doc_id``.  A hash of the id
     deals documents over four folds: two fit the model, one calibrates it and one,
     marked ``held_out``, is never learned from.  Null and empty texts are scored like
-    others; repeated rows get equal scores; null labels are ignored.  Without any
-    usable label every score is 0.5.
+    others; repeated rows get equal scores; null labels are ignored.  Without usable
+    labels to fit and to calibrate with, every score is 0.5 and ``predicted`` is null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     measured = staged(texts.mapInPandas(_measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS)), "statistics")
@@ -182,8 +183,9 @@ def quality_scores(
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": model.score(rows) if model else 0.5})
 
+    predicted = F.when(F.lit(model is not None), (F.col("score") >= 0.7).cast("int"))
     return measured.mapInPandas(score, "doc_id long, score double").select(
-        "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", (fold == 2).alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
@@ -193,6 +195,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects; rows with a null id are kept."""
+    """``docs`` without those that the classifier rejects; rows with a null id are kept, and all rows if labels are too few to judge by."""
     poor = quality_scores(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_poor_id")).distinct()
     return docs.join(poor, docs["doc_id"] == poor["_poor_id"], "left_anti")

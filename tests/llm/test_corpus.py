@@ -126,6 +126,12 @@ def test_quality_separates_held_out_rows(spark):
     assert {s.score for s in quality.quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_all_documents_stay_without_labels(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.keep_good(docs, labels).count() == 20
+
+
 def test_isotonic_fit_is_monotone():
     x, y = np.arange(6.0), np.array([0.1, 0.4, 0.2, 0.2, 0.9, 0.8])
     assert np.allclose(quality.isotonic(x, y, np.ones(6))[1], [0.1, 0.8 / 3, 0.85])
