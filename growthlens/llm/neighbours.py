@@ -100,6 +100,11 @@ def _nearest(queries, query_ids, vectors, vec_ids, count: int) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def query_part(query_id: Column, parts: int) -> Column:
+    """Which of ``parts`` a query goes to: by hash, as the ids of queries may have a common divisor."""
+    return F.pmod(F.xxhash64(query_id), F.lit(parts).cast("long"))
+
+
 def _top(found: DataFrame, count: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
@@ -181,12 +186,12 @@ def nearest_neighbours(
     def route(batches):
         for batch in batches:
             out = []
-            for query_id, vector in zip(batch["vec_id"], batch["vector"]):
+            for query_id, vector, part in zip(batch["vec_id"], batch["vector"], batch["part"]):
                 wanted: dict[int, list[int]] = {}
                 for cell in index.visited(np.asarray(vector), enough):
                     for b in range(begins[cell] // block, (begins[cell] + index.sizes[cell] - 1) // block + 1):
                         wanted.setdefault(b, []).append(cell)
-                out += [(b, query_id % query_blocks, query_id, vector, cells) for b, cells in wanted.items()]
+                out += [(b, part, query_id, vector, cells) for b, cells in wanted.items()]
             yield pd.DataFrame(out, columns=["block", "part", "query_id", "vector", "cells"])
 
     def rank(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -204,7 +209,7 @@ def nearest_neighbours(
         every = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return every.groupby("query_id").head(count)
 
-    asked = stored.where("asks").mapInPandas(route, "block int, part long, query_id long, vector array<double>, cells array<int>")
+    asked = stored.where("asks").withColumn("part", query_part(F.col("vec_id"), query_blocks)).mapInPandas(route, "block int, part long, query_id long, vector array<double>, cells array<int>")
     placed = stored.select("vec_id", "vector", "cell", block_of("cell", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))).alias("block"))
     dealt = placed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
     found = asked.groupBy("block", "part").cogroup(dealt.groupBy("block", "part")).applyInPandas(rank, FOUND)

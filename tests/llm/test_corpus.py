@@ -178,6 +178,11 @@ def test_neighbours_reach_their_recall(spark):
     assert np.mean([len(true[q] & got[q]) / 5 for q in true]) >= 0.9
 
 
+def test_queries_are_dealt_over_all_parts(spark):
+    dealt = spark.range(0, 20_000, 20).groupBy(neighbours.query_part(F.col("id"), 10).alias("part")).count().collect()
+    assert len(dealt) == 10 and max(r["count"] for r in dealt) < 200
+
+
 @pytest.mark.parametrize("block", [2, 6, 64, 1 << 20])
 def test_token_files_are_cut_at_end_ids(spark, block):
     folder = fresh_dir(spark, "token-test")
