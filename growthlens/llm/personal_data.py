@@ -26,8 +26,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CLUE = re.compile(r"[0-9@]+|\bat\b|\(at\)|\[at\]")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
-REACH = 48
 MOST_TOKENS, MOST_CHARS = 24, 64
+EXAMPLE_REACH = 24
 Span = tuple[str, int, int]
 
 
@@ -64,13 +64,25 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def regions(text: str) -> list[tuple[int, int]]:
-    """Stretches around digits, at-signs and their spelled forms, where an entity can lie."""
+def _inside_token(text: str, at: int) -> bool:
+    return 0 < at < len(text) and TOKEN.fullmatch(text, at - 1, at + 1) is not None
+
+
+def regions(text: str, reach: int = MOST_CHARS) -> list[tuple[int, int]]:
+    """Stretches around digits, at-signs and their spelled forms, where an entity can lie.
+
+    They begin and end between tokens and, unless ``reach`` is smaller, hold every span
+    of at most ``MOST_CHARS`` characters around such a clue.
+    """
     out: list[list[int]] = []
     for m in CLUE.finditer(text):
-        if not (m[0][0].isdigit() or m[0] == "@" or "at" in m[0] and "." in text[m.end() : m.end() + REACH]):
+        if not (m[0][0].isdigit() or m[0] == "@" or "at" in m[0] and "." in text[m.end() : m.end() + MOST_CHARS]):
             continue
-        start, end = max(0, m.start() - REACH // 2), min(len(text), m.end() + REACH // 2)
+        start, end = max(0, m.start() - reach), min(len(text), m.end() + reach)
+        while _inside_token(text, start):
+            start += 1
+        while _inside_token(text, end):
+            end -= 1
         if out and start <= out[-1][1]:
             out[-1][1] = end
         else:
@@ -87,7 +99,7 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     mail = re.fullmatch(r"[\w.%+-]+\s?(?:@|[(\[]at[)\]]|\bat\b)\s?[\w-]+(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]+)+", span)
     n = len(digits)
     joined = (start > 0 and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum())
-    open_ended = end < len(text) and text[end] in "-@_" or start > 0 and text[start - 1] in "+-@._%"
+    open_ended = re.match(r"[-@_]|\.[^\W_]", text[end : end + 2]) is not None or start > 0 and text[start - 1] in "+-@._%"
     plain = not letters
     dialled = re.fullmatch(r"\+?[0-9]{0,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){2,4}", span)
     return [
@@ -231,7 +243,7 @@ def rewritten(text: str, spans: list[Span], choice: int) -> tuple[str, list[Span
 
 def _examples(batches):
     for rows in batches:
-        out = [t[a:b] for t in rows["text"] if t for a, b in regions(t)]
+        out = [t[a:b] for t in rows["text"] if t for a, b in regions(t, EXAMPLE_REACH)]
         yield pd.DataFrame({"region": pd.Series(out, dtype="str")}).drop_duplicates()
 
 

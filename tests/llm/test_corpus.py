@@ -155,12 +155,22 @@ def test_random_field_finds_other_notations_and_leaves_clean_text(spark):
     phone = lambda: f"+1 ({r.randrange(200, 999)}) 555-{r.randrange(1000, 9999)}"
     known = [(i, f"call {phone()} or write to user{i}@mail.example.com today") for i in range(150)]
     new = [(500, "call (736) 555-2678 today"), (501, "plain words, section 2.3. and 12 apples"), (502, None), (503, "")]
+    address = "jo.smith at physics-department.example-university.org"
+    new.append((504, f"please write to {address} today"))
     got = {r.doc_id: r for r in personal_data.personal_data(spark.createDataFrame(known + new, "doc_id long, text string")).collect()}
     assert got[500].spans == "phone:5:19" and got[500].n_phone == 0
     assert got[501].spans == got[502].spans == got[503].spans == ""
+    assert got[504].spans == f"email:16:{16 + len(address)}"
     assert got[3].n_phone == got[3].n_email == 1
 
 
+def test_regions_hold_the_longest_spans():
+    # Made-up addresses.
+    for address in ["a" * 40 + " at example.org", "jo at " + "b" * 50 + ".org", "jo(at)" + "c-" * 20 + "d.example.org"]:
+        text = f"{'word ' * 30}{address}{' word' * 30}"
+        assert any(a <= 150 and b >= 150 + len(address) for a, b in personal_data.regions(text)), address
+
+
 def test_neighbours_reach_their_recall(spark):
     r = np.random.default_rng(4)
     vectors = r.normal(size=(3000, 16)).astype(np.float32)
