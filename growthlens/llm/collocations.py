@@ -43,8 +43,8 @@ class _Chunk:
 
     def add(self, text: str) -> None:
         words = _words(text)
-        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-        self.parts.append(np.array([self.end]))
+        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.parts.append(np.array([self.end], np.int32))
         self.size += len(text)
 
     def rows(self, number: int, lang: str) -> pd.DataFrame:
@@ -52,7 +52,7 @@ class _Chunk:
         held = np.bincount(sequence[sequence >= 0], minlength=len(self.numbers) - 1)
         words = [w.decode("utf-8", "surrogatepass") for w in self.numbers][1:]
         listed = pd.DataFrame({"word": words, "second": range(len(words)), "held": held})
-        whole = pd.DataFrame({"words": [sequence.astype(np.int32).tobytes()]})
+        whole = pd.DataFrame({"words": [sequence.tobytes()]})
         return pd.concat([listed, whole]).assign(chunk=number, lang=lang).astype({"lang": object, "word": object})[["chunk", "lang", "word", "second", "held", "words"]]
 
 
@@ -136,7 +136,7 @@ def ranked(items: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def frequent_phrases(
-    docs: DataFrame, least: int = 100, longest: int = 5, chunk: int = 1 << 24, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, least: int = 100, longest: int = 5, chunk: int = 1 << 22, text_col: str = "text", lang_col: str = "lang"
 ) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences, and the words of each language.
 
@@ -173,7 +173,7 @@ def frequent_phrases(
 
 
 def collocations(
-    docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, chunk: int = 1 << 24, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, chunk: int = 1 << 22, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words keep together: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
