@@ -24,6 +24,7 @@ from growthlens.operators.ingest import validate_imports
 from growthlens.operators.replay import replay_block
 from growthlens.operators.step import daily_step, previous_day
 from growthlens.schema import GROWTH_SCHEMA
+from growthlens.sources.bucketed_table import BucketedGrowthTable
 from growthlens.sources.growth_table import GrowthTable
 from growthlens.sources.readers import (
     read_growth_snapshot,
@@ -123,8 +124,8 @@ def step_table(table: GrowthTable, activity: DataFrame, day, mode: str = "as_wri
     Refused when partition ``day`` already holds rows.
     """
     x = as_date(day)
-    rows = daily_step(table.read_day(previous_day(x)), users_active_on(activity, x), x, mode)
-    table.append_new_days(rows, [x])
+    rows = daily_step(table.read_day(previous_day(x)), table.dealt(users_active_on(activity, x)), x, mode)
+    table.append_new_days(rows, [x], in_place=True)
     return table.read_day(x)
 
 
@@ -214,10 +215,11 @@ def replay(
             days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
             if lo == hi:
                 yesterday = current if current is not None else spark.createDataFrame([], GROWTH_SCHEMA)
-                rows = daily_step(yesterday, block.select("user_id"), lo, mode)
+                rows = daily_step(yesterday, table.dealt(block.select("user_id").distinct()), lo, mode)
             else:
                 rows = replay_block(current, block, lo, hi, mode)
-            table.append_new_days(rows, days)
+            # Only rows stepped from a stored day lie as the table does; the seed may come from anywhere.
+            table.append_new_days(rows, days, in_place=lo == hi and lo > first)
             current = table.read_day(hi)
             lo = hi + dt.timedelta(days=1)
     return table.read().where((F.col("date") >= F.lit(s)) & (F.col("date") <= F.lit(e)))
@@ -229,7 +231,10 @@ def _replay_job(spark, data_dir, start, end, mode, seeded, table_path, days_per_
     seed = None
     if seeded:
         seed = read_growth_snapshot(spark, data_dir).where(F.col("date") == F.lit(previous_day(s)))
-    table = GrowthTable.create(spark, table_path or fresh_dir(spark, "growth-replay"))
+    if table_path is None:
+        table = BucketedGrowthTable.create(spark, fresh_dir(spark, "growth-replay"))
+    else:
+        table = GrowthTable.create(spark, table_path)
     return replay(spark, table, activity, s, e, seed=seed, mode=mode, days_per_commit=days_per_commit)
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from growthlens.functions.columns import as_date
+from growthlens.functions.columns import as_date, check_range
 from growthlens.schema import GROWTH_COLUMNS, GROWTH_KEY, GROWTH_SCHEMA
+from growthlens.session import fresh_dir
 
 _DATE_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
 
@@ -140,16 +141,18 @@ class GrowthTable:
             raise KeyViolationError(f"append refused: {len(bad)}+ key violations, e.g. {bad[:3]}", bad)
         self._write(batch, "append")
 
-    def append_new_days(self, rows: DataFrame, days) -> None:
+    def append_new_days(self, rows: DataFrame, days, in_place: bool = False) -> None:
         """Append rows whose keys are unique by construction as the new partitions ``days``.
 
         Used by jobs that build whole days (daily steps, replays): instead of a key
-        check over the rows, none of the folders of ``days`` may hold a row.
+        check over the rows, none of the folders of ``days`` may hold a row.  ``in_place``
+        says that the rows come from ``read_day`` and ``dealt`` users of this table, so that
+        a bucketed table need not move them.
         """
         clash = [d for d in sorted({as_date(d) for d in days}) if self.has_rows(d)]
         if clash:
             raise KeyViolationError(f"days already stored: {clash[:5]}")
-        self._write(rows.select(GROWTH_COLUMNS), "append")
+        self._write_new(rows.select(GROWTH_COLUMNS), in_place)
 
     def replace_days(self, rows: DataFrame, days) -> None:
         """Make the date partitions ``days`` hold exactly ``rows``; other dates stay untouched.
@@ -171,9 +174,32 @@ class GrowthTable:
             self._write(rows, "overwrite", dynamic=True)
         for d in wanted:
             if d not in present:
-                self.spark.createDataFrame([], GROWTH_SCHEMA).drop("date").write.mode("overwrite").parquet(
-                    f"{self.path}/date={d.isoformat()}"
-                )
+                self._empty_day(d)
+
+    def compact(self, start, end, rows_per_file: int = 5_000_000) -> None:
+        """Rewrite the dates of [start, end] into fewer files, each sorted by user; no row changes.
+
+        A date gets as many files as its rows need, and fewer than before where it had
+        several.  Dates outside the range, or without rows, are not touched.
+        """
+        s, e = check_range(start, end)
+        stored = self.read().where(F.col("date").between(F.lit(s), F.lit(e)))
+        held = stored.groupBy("date", F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+        held = held.groupBy("date").agg(F.count(F.lit(1)).alias("before"), F.sum("rows").alias("rows"))
+        needed = F.greatest(F.lit(1), F.least(F.col("before") - 1, F.ceil(F.col("rows") / rows_per_file)))
+        # One row per date of the range.
+        plan = self._staged_as(held.select("date", needed.cast("int").alias("files")), "compaction")
+        files = plan.agg(F.sum("files")).first()[0]
+        if files:
+            rows = self._staged(stored).join(F.broadcast(plan), "date")
+            piece = F.pmod(F.xxhash64("user_id"), F.col("files"))
+            dealt = rows.withColumn("_piece", piece).repartition(files, "date", "_piece").select(GROWTH_COLUMNS)
+            sorted_rows = dealt.sortWithinPartitions("date", "user_id")
+            sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
+
+    def dealt(self, users: DataFrame) -> DataFrame:
+        """Users laid out as the table's rows are; a plain table has no layout to follow."""
+        return users
 
     def clear(self) -> None:
         """Remove every row of every date; the schema and partitioning stay."""
@@ -187,11 +213,20 @@ class GrowthTable:
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         """Rows computed once and stored apart, so that checks and the write only read them."""
-        from growthlens.session import fresh_dir
+        return self._staged_as(rows, "stage")
 
-        stage = fresh_dir(self.spark, "stage")
+    def _staged_as(self, rows: DataFrame, label: str) -> DataFrame:
+        stage = fresh_dir(self.spark, label)
         rows.write.mode("errorifexists").parquet(stage)
-        return self.spark.read.schema(GROWTH_SCHEMA).parquet(stage).select(GROWTH_COLUMNS)
+        return self.spark.read.schema(rows.schema).parquet(stage)
+
+    def _empty_day(self, day) -> None:
+        empty = self.spark.createDataFrame([], GROWTH_SCHEMA).drop("date")
+        empty.write.mode("overwrite").parquet(f"{self.path}/date={day.isoformat()}")
+
+    def _write_new(self, rows: DataFrame, in_place: bool) -> None:
+        # The ranges of _write are found by sampling, which would compute rows twice.
+        self._write(self._staged(rows), "append")
 
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         # Ranges of (date, user) give each date few files, each with its own stretch of users.
