@@ -104,7 +104,7 @@ def explode_days(sets: DataFrame, start, end, lo: Column | None = None) -> DataF
     return sets.where(low <= F.lit(e)).withColumn("date", F.explode(F.sequence(low, F.lit(e))))
 
 
-def explode_segments(sets: DataFrame, start, end, lo: Column | None = None) -> DataFrame:
+def explode_segments(sets: DataFrame, start, end, lo: Column | None = None, after: tuple[int, ...] | None = None) -> DataFrame:
     """One row per user and day from ``lo`` (default ``max(first_active, start)``) to ``end``,
     tagged with ``_idx``, the position in ``days`` of the latest active day on or before it.
 
@@ -114,6 +114,9 @@ def explode_segments(sets: DataFrame, start, end, lo: Column | None = None) -> D
     segment with position -1.  Segments are clipped to [lo, end] and exploded into
     days.  No per-row search over the day list is needed afterwards, so every
     column is a plain array slice or index.
+
+    With ``after`` a segment gives only its first day and the days that come these
+    numbers of days after its active day.
     """
     s, e = check_range(start, end)
     low = F.greatest(F.col("first_active"), F.lit(s)) if lo is None else lo
@@ -144,9 +147,13 @@ def explode_segments(sets: DataFrame, start, end, lo: Column | None = None) -> D
     )
     staged = sets.withColumn("_lo", low).where(F.col("_lo") <= F.lit(e))
     per_seg = staged.withColumn("_seg", F.explode(clipped))
-    return per_seg.withColumn("_idx", F.col("_seg.idx")).withColumn(
-        "date", F.explode(F.sequence(F.col("_seg.seg_lo"), F.col("_seg.seg_hi")))
-    ).drop("_seg", "_lo")
+    seg_lo, seg_hi = F.col("_seg.seg_lo"), F.col("_seg.seg_hi")
+    if after is None:
+        dates = F.sequence(seg_lo, seg_hi)
+    else:
+        later = F.array(*[F.date_add(F.get(days, F.col("_seg.idx")), n) for n in after])
+        dates = F.array_distinct(F.array_append(F.filter(later, lambda d: d.between(seg_lo, seg_hi)), seg_lo))
+    return per_seg.withColumn("_idx", F.col("_seg.idx")).withColumn("date", F.explode(dates)).drop("_seg", "_lo")
 
 
 def classify_segments(panel: DataFrame, keep: tuple = ()) -> DataFrame:

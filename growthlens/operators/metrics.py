@@ -40,6 +40,30 @@ def gaps_of(days: Column) -> Column:
     )
 
 
+def return_curve(activity: DataFrame, start, end) -> DataFrame:
+    """How long users stay away: ``days_away``, ``at_risk``, ``returned``, ``away_share``.
+
+    Every active day begins a wait, which ends with the user's next active day or is
+    still open at ``end``.  Of the ``at_risk`` waits of at least ``days_away`` days,
+    ``returned`` end on that day; open ones count as long as they have been watched.
+    ``away_share`` is the estimated share of waits still going after that day.
+    """
+    s, e = check_range(start, end)
+    days = F.col("days")
+    wait = lambda d, i: F.struct(
+        F.datediff(F.coalesce(F.get(days, i + 1), F.lit(e)), d).alias("days_away"), F.get(days, i + 1).isNotNull().alias("ended")
+    )
+    waits = _distinct_days(activity, s, e).select(F.inline(F.transform(days, wait)))
+    lengths = waits.groupBy("days_away").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("returned"))
+    # From here on there is one row per possible length, at most as many as the range has days.
+    every = activity.sparkSession.range(1, (e - s).days + 1).select(F.col("id").cast("int").alias("days_away"))
+    filled = every.join(lengths, "days_away", "left").na.fill(0)
+    longer = Window.orderBy(F.desc("days_away"))
+    at_risk = filled.withColumn("at_risk", F.sum("waits").over(longer)).where("at_risk > 0")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days_away"))
+    return at_risk.select("days_away", "at_risk", "returned", away.alias("away_share"))
+
+
 # -- state breakdowns ----------------------------------------------------------
 
 

@@ -3,7 +3,7 @@
 These are the stages of a backfill, exposed one by one: the dense panel of
 user-days, the panel marked with events, one row per user-day, and the running
 last-active day and active-day list.  All start from one per-user aggregate, so
-each is one shuffle; only the event-level panel joins back to the log.
+each is one shuffle; only the event-level panel deals its rows out once more.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from growthlens.functions.columns import check_range
 from growthlens.operators.backfill import days_up_to, explode_days, user_day_sets
 
+# The most events of one user-day that a task writes out in one go.
+PIECE = 10_000
+
 
 def user_days(activity: DataFrame, start, end) -> DataFrame:
     """(user_id, first_active, date) for each day from max(first_active, start) to end."""
@@ -31,29 +34,31 @@ def dedupe_user_days(activity: DataFrame, start, end) -> DataFrame:
     return _marked(activity, start, end).select("user_id", "first_active", "date", "event_date")
 
 
-def activity_panel(activity: DataFrame, start, end) -> DataFrame:
+def activity_panel(activity: DataFrame, start, end, piece: int = PIECE) -> DataFrame:
     """The panel with one row per event on each active user-day and one NULL row per idle day.
 
-    Idle rows come from the per-user day sets.  Event rows come straight from the
-    log, joined to the active user-days on (user, day): keying the join by day as
-    well splits a heavy account's rows over as many join partitions as it has
-    active days, instead of sending them all to one task.
+    Events are counted per user-day before they are shuffled and written out again at the
+    very end.  Up to there a user-day is one row, however many events it has.  Counts
+    above ``piece`` are divided, and the pieces go to different tasks, so no task ever
+    writes out or receives all events of a heavy account's day.
     """
     s, e = check_range(start, end)
-    marked = _marked(activity, s, e)
-    idle = marked.where(F.col("event_date").isNull()).select("user_id", "first_active", "date", "event_date")
-    active_days = marked.where(F.col("event_date").isNotNull()).select(
-        "user_id", "first_active", F.col("date").alias("day")
+    counted = (
+        activity.where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("user_id", "day")
+        .agg(F.count(F.lit(1)).alias("events"))
     )
-    busy = (
-        activity.where(
-            F.col("user_id").isNotNull() & (F.col("day") >= F.lit(s)) & (F.col("day") <= F.lit(e))
-        )
-        .select("user_id", "day")
-        .join(active_days, ["user_id", "day"])
-        .select("user_id", "first_active", F.col("day").alias("date"), F.col("day").alias("event_date"))
+    in_range = F.col("day").between(F.lit(s), F.lit(e))
+    per_user = counted.groupBy("user_id").agg(
+        F.min("day").alias("first_active"),
+        F.map_from_entries(F.collect_list(F.when(in_range, F.struct("day", "events")))).alias("busy"),
     )
-    return busy.unionByName(idle)
+    panel = explode_days(per_user, s, e).withColumn("events", F.try_element_at("busy", F.col("date")))
+    pieces = F.sequence(F.lit(0).cast("bigint"), F.floor((F.coalesce("events", F.lit(1)) - 1) / piece))
+    dealt = panel.select("user_id", "first_active", "date", "events", F.explode(pieces).alias("piece")).repartition("user_id", "date", "piece")
+    held = F.least(F.coalesce("events", F.lit(1)) - F.col("piece") * piece, F.lit(piece)).cast("int")
+    written = dealt.withColumn("_row", F.explode(F.array_repeat(F.lit(True), held)))
+    return written.select("user_id", "first_active", "date", F.when(F.col("events").isNotNull(), F.col("date")).alias("event_date"))
 
 
 def running_last_active(activity: DataFrame, start, end) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import as_date
-from growthlens.operators import metrics
+from growthlens.operators import intervals, metrics, revenue
 from growthlens.operators.activity import activity_between, event_activity
 from growthlens.operators.backfill import backfill, backfill_on
 from growthlens.plans.growth import END, START
-from growthlens.sources.readers import read_user_events
+from growthlens.sources.readers import read_orders, read_user_events
+
+FIRST_MONTH = dt.date(1995, 1, 1)
+LAST_MONTH = dt.date(2001, 8, 1)
 
 
 def _activity(spark, data_dir):
@@ -69,6 +72,31 @@ def activity_gap_histogram(spark, data_dir, start=START, end=END) -> DataFrame:
     return metrics.gap_histogram(activity_between(read_user_events(spark, data_dir), start, end), start, end)
 
 
+def return_curve(spark, data_dir, start=START, end=END) -> DataFrame:
+    """How likely a user is still away some days after an active day."""
+    return metrics.return_curve(activity_between(read_user_events(spark, data_dir), start, end), start, end)
+
+
+def state_intervals(spark, data_dir, start=START, end=END) -> DataFrame:
+    """The backfill as one row per user and span of unchanged states."""
+    return intervals.state_intervals(_activity(spark, data_dir), start, end)
+
+
+def active_user_forecast(spark, data_dir, last_day=END, horizon: int = 28) -> DataFrame:
+    """Expected users per daily state for the days after ``last_day``."""
+    return intervals.state_forecast(_activity(spark, data_dir), last_day, horizon)
+
+
+def revenue_balance(spark, data_dir, first_month=FIRST_MONTH, last_month=LAST_MONTH) -> DataFrame:
+    """Monthly revenue, split by what made it rise and fall."""
+    return revenue.revenue_balance(read_orders(spark, data_dir), first_month, last_month)
+
+
+def cohort_lifetime_value(spark, data_dir, first_month=FIRST_MONTH, last_month=LAST_MONTH) -> DataFrame:
+    """Revenue per customer of each monthly cohort, added up month by month."""
+    return revenue.cohort_lifetime_value(read_orders(spark, data_dir), first_month, last_month)
+
+
 def user_activity_summary(spark, data_dir, start=START, end=END) -> DataFrame:
     """One profile row per user active in the range."""
     return metrics.activity_summary(read_user_events(spark, data_dir), start, end)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from growthlens.plans import growth, quality, reports, stages, tables
+from growthlens.plans import growth, maintenance, quality, reports, stages, tables
 from growthlens.plans.sql import reference_sql, reference_sql_names
 from oracle import assert_same
 
-MODULES = [growth, stages, tables, reports, quality]
+MODULES = [growth, stages, tables, reports, quality, maintenance]
 
 
 def _job(name):
@@ -23,7 +23,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(_job(name)(spark, sf001, **kwargs), sf001, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["growth_backfill", "growth_daily_step", "growth_replay", "import_validation", "late_data_restatement"])
+@pytest.mark.parametrize("name", ["growth_backfill", "growth_daily_step", "growth_replay", "import_validation", "late_data_restatement", "activity_panel", "state_intervals", "user_erasure", "revenue_balance"])
 def test_job_matches_reference_sql_on_dirty_tables(spark, name):
     import os
 
