@@ -27,6 +27,7 @@ from growthlens.schema import GROWTH_SCHEMA
 from growthlens.sources.bucketed_table import BucketedGrowthTable
 from growthlens.sources.growth_table import GrowthTable
 from growthlens.sources.readers import (
+    append_unseen,
     read_growth_snapshot,
     read_imported_events,
     read_orders,
@@ -96,22 +97,28 @@ def growth_backfill_shared_events(
     return _store(spark, rows, table_path, (start, end), replace)
 
 
+def _legacy_activity(spark, data_dir, quarantine_path: str | None) -> DataFrame:
+    """Activity of the valid legacy lines; the others are stored once at ``quarantine_path``, if given."""
+    validated = validate_imports(read_imported_events(spark, data_dir))
+    if quarantine_path is not None:
+        append_unseen(validated.where(F.col("reason").isNotNull()), quarantine_path, ["source_file", "line_no"])
+    return validated_activity(validated)
+
+
 def growth_backfill_imported(
     spark, data_dir, start=START, end=END, table_path=None, quarantine_path=None, replace=False
 ) -> DataFrame:
     """The backfill over validated legacy export lines (text ids, ISO time strings)."""
-    validated = validate_imports(read_imported_events(spark, data_dir))
-    if quarantine_path is not None:
-        validated.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    rows = backfill(validated_activity(validated), start, end)
+    rows = backfill(_legacy_activity(spark, data_dir, quarantine_path), start, end)
     return _store(spark, rows, table_path, (start, end), replace)
 
 
-def growth_backfill_combined(spark, data_dir, start=START, end=END, table_path=None, replace=False) -> DataFrame:
+def growth_backfill_combined(
+    spark, data_dir, start=START, end=END, table_path=None, quarantine_path=None, replace=False
+) -> DataFrame:
     """The backfill over app events and legacy lines together; the same text id is one user."""
     app = event_activity(read_user_events(spark, data_dir))
-    legacy = validated_activity(validate_imports(read_imported_events(spark, data_dir)))
-    rows = backfill(app.unionByName(legacy), start, end)
+    rows = backfill(app.unionByName(_legacy_activity(spark, data_dir, quarantine_path)), start, end)
     return _store(spark, rows, table_path, (start, end), replace)
 
 

@@ -120,9 +120,18 @@ def normalize_table(table: GrowthTable, days=None) -> None:
     table.replace_days(normalize(stored), wanted)
 
 
-def growth_table_normalize(spark, data_dir) -> DataFrame:
-    """The stored rows rewritten into the consistent form."""
-    return normalize(read_growth_snapshot(spark, data_dir))
+def growth_table_normalize(spark, data_dir, table_path=None) -> DataFrame:
+    """A stored table with every partition rewritten into the consistent form.
+
+    Rewrites the table at ``table_path`` in place; without one, a copy of the stored rows.
+    """
+    if table_path is None:
+        table = GrowthTable.create(spark, fresh_dir(spark, "growth-normalize"))
+        table.append(read_growth_snapshot(spark, data_dir), stage=False)
+    else:
+        table = GrowthTable(spark, table_path)
+    normalize_table(table)
+    return table.read()
 
 
 def audit(rows: DataFrame) -> DataFrame:
@@ -195,6 +204,13 @@ def restate_table(table: GrowthTable, restated: DataFrame) -> None:
     table.replace_days(keep.unionByName(rows), days)
 
 
-def late_data_restatement(spark, data_dir, cutoff=RESTATEMENT_CUTOFF, start=START, end=END) -> DataFrame:
-    """Rows of the consistent backfill that late arrivals change, marked when they replace a row."""
-    return restated_rows(read_user_events(spark, data_dir), cutoff, start, end)
+def late_data_restatement(spark, data_dir, cutoff=RESTATEMENT_CUTOFF, start=START, end=END, table_path=None) -> DataFrame:
+    """Rows of the consistent backfill that late arrivals change, marked when they replace a row.
+
+    With ``table_path`` they also overwrite their rows in the growth table stored there;
+    every other row stays as it is.
+    """
+    rows = restated_rows(read_user_events(spark, data_dir), cutoff, start, end)
+    if table_path is not None:
+        restate_table(GrowthTable(spark, table_path), rows)
+    return rows

@@ -179,8 +179,8 @@ class GrowthTable:
     def compact(self, start, end, rows_per_file: int = 5_000_000) -> None:
         """Rewrite the dates of [start, end] into fewer files, each sorted by user; no row changes.
 
-        A date gets as many files as its rows need, and fewer than before where it had
-        several.  Dates outside the range, or without rows, are not touched.
+        A date gets at most as many files as its rows need, and fewer than before where it
+        had several.  Dates outside the range, or without rows, are not touched.
         """
         s, e = check_range(start, end)
         stored = self.read().where(F.col("date").between(F.lit(s), F.lit(e)))

@@ -5,10 +5,37 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from growthlens.plans import growth, quality
+from growthlens.operators.activity import event_activity
+from growthlens.operators.backfill import backfill
+from growthlens.plans import growth, quality, tables
 from growthlens.schema import GROWTH_SCHEMA
 from growthlens.sources.growth_table import GrowthTable, KeyViolationError
 
+def test_invalid_legacy_lines_are_quarantined_once(spark, sf0001, tmp_dir):
+    for job in (growth.growth_backfill_imported, growth.growth_backfill_combined, growth.growth_backfill_combined):
+        job(spark, sf0001, quarantine_path=f"{tmp_dir}/invalid")
+        kept = spark.read.parquet(f"{tmp_dir}/invalid")
+        assert kept.count() == kept.select("source_file", "line_no").distinct().count() > 0
+
+
+def test_late_rows_overwrite_only_their_own_in_the_stored_table(spark, sf0001, tmp_dir):
+    first, last, cutoff = dt.date(2026, 1, 10), dt.date(2026, 1, 20), dt.datetime(2026, 1, 15)
+    early = tables.read_user_events(spark, sf0001).where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    table = GrowthTable.create(spark, f"{tmp_dir}/growth")
+    table.append(backfill(event_activity(early), first, last, mode="consistent"))
+    for _ in range(2):
+        tables.late_data_restatement(spark, sf0001, cutoff, first, last, table_path=table.path)
+        whole = growth.growth_backfill_consistent(spark, sf0001, first, last)
+        assert sorted(map(str, table.read().collect())) == sorted(map(str, whole.collect()))
+
+
+def test_normalising_a_stored_table_twice_changes_nothing_more(spark, sf0001, tmp_dir):
+    table = GrowthTable.create(spark, f"{tmp_dir}/growth")
+    table.append(tables.read_growth_snapshot(spark, sf0001))
+    once, twice = (sorted(map(str, tables.growth_table_normalize(spark, sf0001, table.path).collect())) for _ in range(2))
+    assert once == twice == sorted(map(str, tables.normalize(tables.read_growth_snapshot(spark, sf0001)).collect()))
+
+
 JOBS = {
     "event_ingest": ("clean_path", "quarantine_path"),
     "late_event_capture": ("table_path",),
