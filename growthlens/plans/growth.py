@@ -224,9 +224,8 @@ def replay(
                 yesterday = current if current is not None else spark.createDataFrame([], GROWTH_SCHEMA)
                 rows = daily_step(yesterday, table.dealt(block.select("user_id").distinct()), lo, mode)
             else:
-                rows = replay_block(current, block, lo, hi, mode)
-            # Only rows stepped from a stored day lie as the table does; the seed may come from anywhere.
-            table.append_new_days(rows, days, in_place=lo == hi and lo > first)
+                rows = replay_block(current, table.dealt(block.distinct()), lo, hi, mode)
+            table.append_new_days(rows, days, in_place=True)
             current = table.read_day(hi)
             lo = hi + dt.timedelta(days=1)
     return table.read().where((F.col("date") >= F.lit(s)) & (F.col("date") <= F.lit(e)))

@@ -146,8 +146,8 @@ class GrowthTable:
 
         Used by jobs that build whole days (daily steps, replays): instead of a key
         check over the rows, none of the folders of ``days`` may hold a row.  ``in_place``
-        says that the rows come from ``read_day`` and ``dealt`` users of this table, so that
-        a bucketed table need not move them.
+        says that the rows were made from ``dealt`` users of this table, so that a
+        bucketed table need not move them.
         """
         clash = [d for d in sorted({as_date(d) for d in days}) if self.has_rows(d)]
         if clash:
