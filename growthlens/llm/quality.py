@@ -168,8 +168,13 @@ def quality_scores(
     deals documents over four folds: two fit the model, one calibrates it and one,
     marked ``held_out``, is never learned from.  Null and empty texts are scored like
     others; repeated rows get equal scores; null labels are ignored.  Without usable
-    labels to fit and to calibrate with, every score is 0.5 and ``predicted`` is null.
+    labels to fit and to calibrate with, every score is 0.5 and ``predicted`` 0.
     """
+    return _judged(docs, labels, label_col, id_col, text_col)[0]
+
+
+def _judged(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> tuple[DataFrame, bool]:
+    """The scores, and whether there were labels enough to learn them from."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     measured = staged(texts.mapInPandas(_measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS)), "statistics")
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4, F.lit(0))
@@ -183,10 +188,10 @@ def quality_scores(
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": model.score(rows) if model else 0.5})
 
-    predicted = F.when(F.lit(model is not None), (F.col("score") >= 0.7).cast("int"))
-    return measured.mapInPandas(score, "doc_id long, score double").select(
-        "doc_id", (fold == 2).alias("held_out"), "score", predicted.alias("predicted")
+    scored = measured.mapInPandas(score, "doc_id long, score double").select(
+        "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+    return scored, model is not None
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,5 +201,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects; rows with a null id are kept, and all rows if labels are too few to judge by."""
-    poor = quality_scores(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_poor_id")).distinct()
+    scores, learned = _judged(docs, labels, "quality", "doc_id", "text")
+    if not learned:
+        return docs
+    poor = scores.where("predicted = 0").select(F.col("doc_id").alias("_poor_id")).distinct()
     return docs.join(poor, docs["doc_id"] == poor["_poor_id"], "left_anti")
