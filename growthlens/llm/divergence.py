@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from growthlens.llm.storage import read_table, staged
 from growthlens.session import fresh_dir
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPARSE_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 GROUP = ["lang", "source"]
@@ -23,7 +23,7 @@ GROUP = ["lang", "source"]
 
 def _tagged(texts: DataFrame) -> DataFrame:
     """``lang``, ``source`` and the text's words, each behind its language and a blank."""
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    words = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_WORDS), "")
     return texts.select("lang", "source", F.transform(words, lambda word: F.concat("lang", F.lit(" "), word)).alias("words"))
 
 
