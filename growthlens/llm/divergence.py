@@ -7,7 +7,6 @@ those sums.  Words that neither of two sources uses all add the same, so they ar
 counted, not visited, and only words that both use are brought together.
 """
 
-import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +32,14 @@ def _word_counts(texts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFram
     # These rows keep the vocabulary from being empty, which the fit would refuse; no word is a lone blank.
     filler = spark.range(least_docs).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit(" ")).alias("words"))
     model = CountVectorizer(inputCol="words", outputCol="counts", minDF=least_docs, vocabSize=2**31 - 1).fit(tagged.union(filler))
-    folder = fresh_dir(spark, "word-vectors")
+    folder, fitted = fresh_dir(spark, "word-vectors"), fresh_dir(spark, "word-model")
     model.transform(tagged).select("lang", "source", "counts").write.parquet(folder)
     # Read back as plain columns, the vectors can be taken apart by SQL functions.
     vectors = spark.read.schema(f"lang string, source string, counts {SPARSE_VECTOR}").parquet(folder)
     each = vectors.select("lang", "source", F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("at"))
     sums = each.groupBy("lang", "source", F.col("at.indices").alias("term")).agg(F.sum(F.col("at.values").cast("long")).alias("held"))
-    vocabulary = pa.table({"term": pa.array(range(len(model.vocabulary)), pa.int32()), "tagged": pa.array(model.vocabulary)})
-    listed = spark.createDataFrame(vocabulary).where("tagged <> ' '")
+    model.save(fitted)
+    listed = spark.read.parquet(f"{fitted}/data").select(F.posexplode("vocabulary").alias("term", "tagged")).where("tagged <> ' '")
     word = F.substring_index("tagged", " ", -1)
     lang = F.expr("substring(tagged, 1, length(tagged) - length(substring_index(tagged, ' ', -1)) - 1)")
     return staged(sums, "word-counts"), staged(listed.select("term", lang.alias("lang"), word.alias("word")), "words")
