@@ -129,6 +129,20 @@ def test_lines_with_one_change_are_found_at_any_length(spark):
     assert sorted((f.doc_id, f.kept_doc_id) for f in found) == [(i + 1, i) for i in range(0, len(docs), 2)]
 
 
+@pytest.mark.parametrize("step", [3, 5, 10])
+def test_lines_with_spread_out_edits_are_found(spark, step):
+    r = random.Random(step)
+    docs = []
+    for _ in range(100):
+        words = sentence(r, 30).split()
+        edited = [word[:-1] + "q" if i % step == 0 else word for i, word in enumerate(words)]
+        docs += [" ".join(words), " ".join(edited)]
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    pairs = {(f.doc_id, f.kept_doc_id) for f in found}
+    assert pairs <= {(i + 1, i) for i in range(0, len(docs), 2)}
+    assert len(pairs) >= 90
+
+
 def cut(rows):
     """Bytes left by checking every string of every text in order."""
     seen, out = set(), {}
