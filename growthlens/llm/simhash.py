@@ -120,7 +120,7 @@ def fingerprint_links(prints: DataFrame, distance: int, block: int = 4096) -> Da
             )
         ).alias("bucket"),
     )
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").hint("merge")
     parts = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("print"), parts).cast("int")
     met = F.transform(
@@ -141,7 +141,8 @@ def near_duplicates(
     ``distance`` differing bits, the document itself included.  Null and empty
     texts have fingerprint zero and link like any other.  Rows are kept as they
     come, repeated ids included; a group that has only null ids has a null
-    component.
+    component.  Tables that grow with the documents are joined by a shuffle, as a
+    broadcast would gather them in the driver first.
     """
 
     @F.pandas_udf("long")
@@ -151,10 +152,10 @@ def near_duplicates(
     marked = staged(docs.select(F.col(id_col).alias("doc_id"), prints_of(F.col(text_col)).alias("print")), "fingerprints")
     classes = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
     links = fingerprint_links(classes.select("print"), distance)
-    groups = connected_components(links).select(F.col("node").alias("print"), "root")
+    groups = connected_components(links).select(F.col("node").alias("print"), "root").hint("merge")
     rooted = classes.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_print = rooted.select("print", "root").join(least, "root").select("print", "component_id")
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id")).hint("merge")
+    by_print = rooted.select("print", "root").join(least, "root").select("print", "component_id").hint("merge")
     return marked.join(by_print, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 

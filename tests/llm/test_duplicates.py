@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from growthlens.llm import lines, passages, simhash
+from growthlens.llm import components, lines, passages, simhash
 from growthlens.llm.components import connected_components
 
 WORDS = "red green blue house river stone cloud paper light night road tree bird field door glass".split()
@@ -62,6 +62,20 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_no_table_of_documents_passes_through_the_driver(spark, rows, monkeypatch):
+    plans, checkpointed = [], components.checkpointed
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(components, "checkpointed", noted)
+    left = simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    plans.append(left._jdf.queryExecution().toString())
+    assert len(plans) > 2
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_split_buckets_lose_no_link(spark):
     r = random.Random(5)
     center = r.getrandbits(63)
