@@ -171,5 +171,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     Documents with a null id are kept.
     """
     found = near_duplicates(docs, shingle=shingle, distance=distance)
-    extra = found.where("doc_id > component_id").select(F.col("doc_id").alias("_extra_id")).distinct()
+    extra = found.where("doc_id > component_id").select(F.col("doc_id").alias("_extra_id")).distinct().hint("merge")
     return docs.join(extra, docs["doc_id"] == extra["_extra_id"], "left_anti")

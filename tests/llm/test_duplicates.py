@@ -70,7 +70,7 @@ def test_no_table_of_documents_passes_through_the_driver(spark, rows, monkeypatc
         return checkpointed(df)
 
     monkeypatch.setattr(components, "checkpointed", noted)
-    left = simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     plans.append(left._jdf.queryExecution().toString())
     assert len(plans) > 2
     assert not any("Broadcast" in plan for plan in plans)
