@@ -120,10 +120,10 @@ def _cutter(tokenizer: str, capacity: int, end_id: int):
     return cut
 
 
-def best_filling(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Counter:
-    """The most valuable multiset of lengths that fits: an unbounded knapsack by dynamic programming.
+def best_choices(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
+    """An unbounded knapsack by dynamic programming: for each room up to ``capacity``, a length of its most valuable filling.
 
-    ``lengths`` ascend.
+    ``lengths`` ascend.  Choices are positions in ``lengths``, or -1 where the last place stays empty.
     """
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
@@ -133,45 +133,58 @@ def best_filling(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Coun
             gains = best[room - lengths[:k]] + values[:k]
             if gains[top := gains.argmax()] > best[room]:
                 best[room], choice[room] = gains[top], top
-    filling, room = Counter(), capacity
+    return choice
+
+
+def _filling_with(first: int, choice: np.ndarray, lengths: np.ndarray) -> tuple[Counter, int]:
+    """The most valuable filling that holds length ``first``, and the room it leaves."""
+    filling, room, empty = Counter([first]), len(choice) - 1 - int(lengths[first]), 0
     while room > 0:
         if choice[room] < 0:
-            room -= 1
+            room, empty = room - 1, empty + 1
         else:
             filling[int(choice[room])] += 1
-            room -= lengths[choice[room]]
-    return filling
+            room -= int(lengths[choice[room]])
+    return filling, empty
 
 
-def plan_fillings(histogram: dict[int, int], capacity: int, rounds: int = 240, share: float = 0.04):
+def plan_fillings(histogram: dict[int, int], capacity: int, rounds: int = 240):
     """Ways to fill a sequence and how often to use each: ``[(count, {length: copies}), ...]``.
 
-    Every piece of the histogram is placed.  The covering program is solved in
-    ``rounds`` steps, each of which takes the best-priced filling for at most
-    ``share`` of a length's demand.  Lengths too rare for such a step, and what the
-    steps leave, are placed by best fit, longest first.
+    Every piece of the histogram is placed.  Each of up to ``rounds`` steps of the
+    covering program prices the lengths and takes, for every length from the longest
+    on, the best-priced filling that holds it, as often as the pieces last.  Only full
+    sequences are taken.  Prices start above proportion for long pieces, which are
+    harder to place, and rise for lengths that lag behind.  What no full sequence can
+    hold is placed by best fit, longest first.
     """
     lengths = np.array(sorted(histogram), np.int64)
     demand = np.array([histogram[int(n)] for n in lengths], np.int64)
     left, plan = demand.copy(), []
+    price = (lengths / capacity) ** 3
 
-    def use(filling: Counter, most: float) -> None:
-        copies = {i: min(c, int(left[i])) for i, c in filling.items() if left[i]}
-        count = min((min(left[i] // c, max(1, int(demand[i] * most) // c)) for i, c in copies.items()), default=0)
+    def use(copies: dict[int, int]) -> None:
+        count = min(int(left[i]) // c for i, c in copies.items())
         if count:
-            plan.append((int(count), {int(lengths[i]): int(c) for i, c in copies.items()}))
+            plan.append((count, {int(lengths[i]): c for i, c in copies.items()}))
             for i, c in copies.items():
                 left[i] -= c * count
 
     for _ in range(rounds):
-        open_ = np.flatnonzero((left > 0) & (demand * share >= 1))
+        open_, before = np.flatnonzero(left), len(plan)
         if not len(open_):
             break
-        behind = left[open_] / demand[open_] - (left * lengths).sum() / (demand * lengths).sum()
-        filling = best_filling(lengths[open_], lengths[open_] * np.exp(0.1 * behind), capacity)
-        use(Counter({int(open_[i]): c for i, c in filling.items()}), share)
+        price[open_] *= np.exp(0.5 * (left[open_] / demand[open_] - (left * lengths).sum() / (demand * lengths).sum()))
+        choice = best_choices(lengths[open_], price[open_], capacity)
+        for first in reversed(range(len(open_))):
+            if left[open_[first]]:
+                filling, empty = _filling_with(first, choice, lengths[open_])
+                if not empty:
+                    use({int(open_[i]): c for i, c in filling.items()})
+        if len(plan) == before:
+            break
     while left.any():
-        room, filling = capacity, Counter()
+        room, filling = capacity, {}
         top = int(np.flatnonzero(left)[-1])
         while top >= 0:
             copies = min(int(left[top]), room // int(lengths[top]))
@@ -180,7 +193,7 @@ def plan_fillings(histogram: dict[int, int], capacity: int, rounds: int = 240, s
                 room -= copies * int(lengths[top])
             under = np.flatnonzero(left[: min(top, np.searchsorted(lengths, room, side="right"))])
             top = int(under[-1]) if len(under) else -1
-        use(filling, 1.0)
+        use(filling)
     return plan
 
 

@@ -60,6 +60,16 @@ def test_fillings_use_the_whole_histogram_and_waste_little():
     assert sum(count for count, _ in plan) <= 1.01 * need + 1
 
 
+def test_fillings_hold_when_every_length_is_rare():
+    r = random.Random(4)
+    histogram = Counter(r.randint(1, 512) for _ in range(10_000))
+    plan = packing.plan_fillings(histogram, 512)
+    used = sum((Counter({n: c * count for n, c in copies.items()}) for count, copies in plan), Counter())
+    assert used == histogram
+    assert all(sum(n * c for n, c in copies.items()) <= 512 for _, copies in plan)
+    assert sum(count for count, _ in plan) <= 1.008 * sum(n * c for n, c in histogram.items()) / 512
+
+
 def test_archives_round_trip(spark):
     rows = [(i, f"http://a.test/{i} x\r\ny", f"<p>page {i}</p>" * (i % 40)) for i in range(700)]
     rows += [(900, None, None), (901, "http://b.test", ""), (902, "u", "<p>page 3</p>" * 3), (903, "v", "é" * 50_000)]
