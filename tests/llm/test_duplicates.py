@@ -197,6 +197,22 @@ def test_oversized_trigger_groups_are_dealt_out(monkeypatch):
     assert (rows["key_b"] != 0).sum() == 5 and len(rows) == 30
 
 
+def test_only_numbers_of_lines_are_sorted_into_buckets(spark):
+    texts = [f"{sentence(random.Random(i // 2), 20)} {'last' if i % 2 else 'end'}" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = lines.line_fingerprints(docs).withColumn("id", lines.F.col("doc_id"))
+    heads = lines.bucket_heads(classes)
+    assert {(r["id"], r["head"]) for r in heads.collect()} == {(1, 0), (3, 2), (5, 4)}
+    assert heads.columns == ["bucket", "id", "head"]
+
+
+def test_edits_inside_words_are_added_up(spark):
+    texts = spark.createDataFrame([(1, "one two three"), (2, "ane twa three"), (3, "one three two"), (4, "one two")], "place int, line string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "left int, right int")
+    found = {s: {tuple(r) for r in lines._alike(pairs, texts, s).collect()} for s in (0.84, 0.85, 0.5)}
+    assert found == {0.84: {(1, 2)}, 0.85: set(), 0.5: {(1, 2), (1, 4)}}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == 0
