@@ -407,7 +407,10 @@ def platform_users(events: DataFrame, start, end) -> DataFrame:
 
 
 def event_name_activity(events: DataFrame, start, end) -> DataFrame:
-    """Distinct events and users per day and normalised event name."""
+    """Distinct events and users per day and normalised event name.
+
+    Event ids and user ids are made distinct by tasks of their own, so none holds both.
+    """
     from growthlens.functions.columns import event_kind
 
     s, e = check_range(start, end)
@@ -417,6 +420,7 @@ def event_name_activity(events: DataFrame, start, end) -> DataFrame:
         .where((day >= F.lit(s)) & (day <= F.lit(e)))
         .select(day.alias("date"), event_kind("event_name").alias("event_name"), "event_id", "user_id")
     )
-    return rows.groupBy("date", "event_name").agg(
-        F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users")
-    )
+    event_ids = rows.select("date", "event_name", F.col("event_id").alias("event"), F.lit(None).cast(events.schema["user_id"].dataType).alias("user"))
+    user_ids = rows.select("date", "event_name", F.lit(None).cast(events.schema["event_id"].dataType).alias("event"), F.col("user_id").alias("user"))
+    ids = event_ids.distinct().unionByName(user_ids.distinct())
+    return ids.groupBy("date", "event_name").agg(F.count("event").alias("events"), F.count("user").alias("users"))

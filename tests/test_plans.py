@@ -45,3 +45,7 @@ def test_range_reports_read_only_their_range(spark, sf001, job):
 @pytest.mark.parametrize("job", [reports.cohort_retention, reports.weekly_cohort_retention])
 def test_cohorts_read_the_log_once(spark, sf001, job):
     assert plan_of(job(spark, sf001)).count("FileScan parquet") == 1
+
+
+def test_events_and_users_are_made_distinct_apart(spark, sf001):
+    assert "Expand" not in plan_of(reports.activity_by_event_name(spark, sf001))
