@@ -1,10 +1,13 @@
 """Streaming jobs on small made-up arrival files: redeliveries, restarts, day closing and late rows."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from growthlens.schema import IMPORTED_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
+from growthlens.schema import GROWTH_SCHEMA, IMPORTED_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
+from growthlens.session import work_dir
+from growthlens.sources.growth_table import GrowthTable
 from growthlens.streaming.daily_activity import run_daily_activity
 from growthlens.streaming.growth_step import run_growth_stream
 from growthlens.streaming.import_validation import run_import_validation
@@ -46,8 +49,6 @@ def test_reloaded_legacy_file_adds_nothing(spark, tmp_dir):
 
 
 def test_growth_stream_closes_days_in_order_and_captures_late_rows(spark, tmp_dir):
-    from growthlens.schema import GROWTH_SCHEMA
-
     src, state = f"{tmp_dir}/in", f"{tmp_dir}/state"
     seed = spark.createDataFrame([], GROWTH_SCHEMA)
     # user 1 active on the 1st; user 2 on the 2nd; a late row for the 1st arrives after it closed
@@ -66,3 +67,24 @@ def test_growth_stream_closes_days_in_order_and_captures_late_rows(spark, tmp_di
     days = sorted({r.date for r in job.table.read().select("date").collect()})
     assert days == [dt.date(2025, 11, d) for d in (1, 2, 3)]
     assert job.table.read().where(F.col("date") == F.lit(dt.date(2025, 11, 3))).count() == 2
+
+
+def staged_copies(spark):
+    return set(Path(work_dir(spark)).glob("stage-*"))
+
+
+def test_growth_stream_writes_closed_days_without_a_copy(spark, tmp_dir):
+    src, seed = f"{tmp_dir}/in", spark.createDataFrame([], GROWTH_SCHEMA)
+    land(spark, [ev(1, 1, T(2025, 11, 1, 9), T(2025, 11, 1, 9)), ev(2, 2, T(2025, 11, 3, 9), T(2025, 11, 3, 9))], USER_EVENTS_SCHEMA, src)
+    before = staged_copies(spark)
+    job = run_growth_stream(spark, src, f"{tmp_dir}/state", seed, dt.date(2025, 11, 1))
+    assert sorted((r.user_id, r.date.day) for r in job.table.read().collect()) == [("1", 1), ("1", 2)]
+    assert staged_copies(spark) == before
+
+
+def test_growth_stream_continues_a_table_without_buckets(spark, tmp_dir):
+    src, seed = f"{tmp_dir}/in", spark.createDataFrame([], GROWTH_SCHEMA)
+    GrowthTable.create(spark, f"{tmp_dir}/state/growth")
+    land(spark, [ev(1, 1, T(2025, 11, 1, 9), T(2025, 11, 1, 9)), ev(2, 2, T(2025, 11, 3, 9), T(2025, 11, 3, 9))], USER_EVENTS_SCHEMA, src)
+    job = run_growth_stream(spark, src, f"{tmp_dir}/state", seed, dt.date(2025, 11, 1))
+    assert sorted((r.user_id, r.date.day) for r in job.table.read().collect()) == [("1", 1), ("1", 2)]
