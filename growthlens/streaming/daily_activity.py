@@ -37,21 +37,22 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, state_dir: str, output_path: str) -> None:
-    # The batch is read several times below; keep it cached for the batch's duration.
-    batch.persist()
-    try:
-        _apply(spark, batch, state_dir, output_path)
-    finally:
-        batch.unpersist()
-
-
-def _apply(spark: SparkSession, batch: DataFrame, state_dir: str, output_path: str) -> None:
-    seen_path = f"{state_dir}/seen"
+    # These rows are read several times below; keep them cached for the batch's duration.
+    # Removing copies deals them out evenly, however few of the landed files hold most rows.
     rows = (
         batch.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .select(F.col("user_id").cast("string").alias("user_id"), "event_id", F.to_date("event_time").alias("day"))
         .distinct()
+        .persist()
     )
+    try:
+        _apply(spark, rows, state_dir, output_path)
+    finally:
+        rows.unpersist()
+
+
+def _apply(spark: SparkSession, rows: DataFrame, state_dir: str, output_path: str) -> None:
+    seen_path = f"{state_dir}/seen"
     days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthlens.schema import GROWTH_SCHEMA, IMPORTED_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
 from growthlens.session import work_dir
 from growthlens.sources.growth_table import GrowthTable
+from growthlens.streaming import daily_activity
 from growthlens.streaming.daily_activity import run_daily_activity
 from growthlens.streaming.growth_step import run_growth_stream
 from growthlens.streaming.import_validation import run_import_validation
@@ -69,6 +70,30 @@ def test_growth_stream_closes_days_in_order_and_captures_late_rows(spark, tmp_di
     assert job.table.read().where(F.col("date") == F.lit(dt.date(2025, 11, 3))).count() == 2
 
 
+def one_file_batch(spark, folder):
+    """A made-up batch in one file, which one task reads whole."""
+    day = F.lit("2025-11-01 09:00:00").cast("timestamp_ntz")
+    rows = spark.range(2000).coalesce(1).select(F.col("id").alias("event_id"), (F.col("id") % 500).alias("user_id"), day.alias("event_time"), day.alias("received_at"))
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def largest_share(rows):
+    held = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(held) / sum(held)
+
+
+def test_rows_of_one_large_file_are_counted_by_several_tasks(spark, tmp_dir, monkeypatch):
+    shares = []
+    monkeypatch.setattr(daily_activity, "_apply", lambda _spark, rows, *_: shares.append(largest_share(rows)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        daily_activity.apply_batch(spark, one_file_batch(spark, f"{tmp_dir}/in"), f"{tmp_dir}/state", f"{tmp_dir}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(shares) == 1 and shares[0] < 0.5
+
+
 def staged_copies(spark):
     return set(Path(work_dir(spark)).glob("stage-*"))
 
