@@ -10,7 +10,7 @@ from growthlens.session import work_dir
 from growthlens.sources.growth_table import GrowthTable
 from growthlens.streaming import daily_activity
 from growthlens.streaming.daily_activity import run_daily_activity
-from growthlens.streaming.growth_step import run_growth_stream
+from growthlens.streaming.growth_step import GrowthStream, run_growth_stream
 from growthlens.streaming.import_validation import run_import_validation
 
 T = dt.datetime
@@ -94,6 +94,18 @@ def test_rows_of_one_large_file_are_counted_by_several_tasks(spark, tmp_dir, mon
     assert len(shares) == 1 and shares[0] < 0.5
 
 
+def test_rows_of_one_large_file_are_stepped_by_several_tasks(spark, tmp_dir, monkeypatch):
+    shares = []
+    monkeypatch.setattr(GrowthStream, "_apply", lambda _job, batch, _id: shares.append(largest_share(batch)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        job = GrowthStream(spark, f"{tmp_dir}/state", spark.createDataFrame([], GROWTH_SCHEMA), dt.date(2025, 11, 1))
+        job.apply_batch(one_file_batch(spark, f"{tmp_dir}/in"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(shares) == 1 and shares[0] < 0.5
+
+
 def staged_copies(spark):
     return set(Path(work_dir(spark)).glob("stage-*"))
 
