@@ -5,7 +5,9 @@ centroids is the vector's cell, which gives K x K cells from two small codebooks
 query walks the cells from the best summed centroid product down, with a heap, until
 the visited cells hold enough vectors, and those are ranked by their exact products.
 How many are enough is measured, not guessed: a few queries are answered by brute
-force first, and the walk is made long enough to find their neighbours.
+force first, and the walk is made long enough to find their neighbours.  Where vectors
+form no clusters the walk is long.  A query therefore first looks at the sampled vectors
+of its cells: whatever is not as near as the best of those need not be sent back.
 """
 
 import heapq
@@ -105,6 +107,15 @@ def query_part(query_id: Column, parts: int) -> Column:
     return F.pmod(F.xxhash64(query_id), F.lit(parts).cast("long"))
 
 
+def _known_score(query: np.ndarray, query_id: int, sample: np.ndarray, ids: np.ndarray, visited: np.ndarray, count: int) -> float:
+    """The score that ``count`` of the visited sample vectors reach, a little less for rounding."""
+    scores = sample[visited & (ids != query_id)] @ query
+    if len(scores) < count:
+        return -np.inf
+    least = np.partition(scores, -count)[-count]
+    return float(least - 1e-9 * (1 + abs(least)))
+
+
 def _top(found: DataFrame, count: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
@@ -140,6 +151,7 @@ def nearest_neighbours(
     sample: int = 20_000,
     probes: int = 100,
     block: int = 2_000,
+    most_blocks: int = 100,
     query_block: int = 20_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -152,7 +164,9 @@ def nearest_neighbours(
     ``recall`` of their true neighbours; every vector is indexed.  Null, zero and non-finite
     vectors, and those whose length differs from most, take no part.  Vectors are stored
     in blocks of about ``block`` rows, which splits cells that hold many, and queries go,
-    ``query_block`` at a time, only to the blocks that have a cell of their walk.  Ids should be unique.
+    ``query_block`` at a time, only to the blocks that have a cell of their walk.  Blocks grow, up to
+    25 times, where there would be more than ``most_blocks``, so that a query is not copied to ever
+    more of them.  Ids should be unique.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")
@@ -161,8 +175,10 @@ def nearest_neighbours(
     if not total:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     rows = rows.where(F.size("vector") == width)
-    learned = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(sample).toPandas()
-    index = MultiIndex(_matrix(learned["vector"]), min(256, max(2, math.isqrt(total // 64))))
+    learned = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "vector").limit(sample).toPandas()
+    known, known_ids = _matrix(learned["vector"]), learned["vec_id"].to_numpy()
+    index = MultiIndex(known, min(256, max(2, math.isqrt(total // 64))))
+    known_cells = index.cells(known)
 
     @F.pandas_udf("int")
     def cell_of(column: pd.Series) -> pd.Series:
@@ -173,6 +189,7 @@ def nearest_neighbours(
     enough = _enough(stored, index, count, probes, recall)
 
     # Cells are laid out one after another over the blocks; a large cell reaches over several.
+    block = min(max(block, total // most_blocks), 25 * block)
     begins, at = {}, 0
     for cell, held in sorted(index.sizes.items()):
         begins[cell], at = at, at + held
@@ -188,11 +205,13 @@ def nearest_neighbours(
             out = []
             for query_id, vector, part in zip(batch["vec_id"], batch["vector"], batch["part"]):
                 wanted: dict[int, list[int]] = {}
-                for cell in index.visited(np.asarray(vector), enough):
+                visited = index.visited(np.asarray(vector), enough)
+                least = _known_score(np.asarray(vector), query_id, known, known_ids, np.isin(known_cells, visited), count)
+                for cell in visited:
                     for b in range(begins[cell] // block, (begins[cell] + index.sizes[cell] - 1) // block + 1):
                         wanted.setdefault(b, []).append(cell)
-                out += [(b, part, query_id, vector, cells) for b, cells in wanted.items()]
-            yield pd.DataFrame(out, columns=["block", "part", "query_id", "vector", "cells"])
+                out += [(b, part, query_id, vector, least, cells) for b, cells in wanted.items()]
+            yield pd.DataFrame(out, columns=["block", "part", "query_id", "vector", "least", "cells"])
 
     def rank(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found, ids = [], asked["query_id"].to_numpy()
@@ -206,10 +225,11 @@ def nearest_neighbours(
                     found.append(_nearest(queries[who], ids[who], _matrix(own["vector"]), own["vec_id"].to_numpy(), count))
         if not found:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        every = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        every = pd.concat(found)
+        every = every[every["score"] >= every["query_id"].map(asked.groupby("query_id")["least"].min())].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return every.groupby("query_id").head(count)
 
-    asked = stored.where("asks").withColumn("part", query_part(F.col("vec_id"), query_blocks)).mapInPandas(route, "block int, part long, query_id long, vector array<double>, cells array<int>")
+    asked = stored.where("asks").withColumn("part", query_part(F.col("vec_id"), query_blocks)).mapInPandas(route, "block int, part long, query_id long, vector array<double>, least double, cells array<int>")
     placed = stored.select("vec_id", "vector", "cell", block_of("cell", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))).alias("block"))
     dealt = placed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
     found = asked.groupBy("block", "part").cogroup(dealt.groupBy("block", "part")).applyInPandas(rank, FOUND)

@@ -198,6 +198,15 @@ def test_neighbours_reach_their_recall(spark):
     assert np.mean([len(true[q] & got[q]) / 5 for q in true]) >= 0.9
 
 
+def test_blocks_send_back_only_near_vectors(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    sent, top = [], neighbours._top
+    monkeypatch.setattr(neighbours, "_top", lambda found, count: sent.append(found.count()) or top(found, count))
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, count=5, sample=1000, block=50).collect()
+    assert len(found) == 500 and sent[-1] < 100 * 5 * 4
+
+
 def test_queries_are_dealt_over_all_parts(spark):
     dealt = spark.range(0, 20_000, 20).groupBy(neighbours.query_part(F.col("id"), 10).alias("part")).count().collect()
     assert len(dealt) == 10 and max(r["count"] for r in dealt) < 200
